@@ -203,7 +203,7 @@ def record_checks(records: DataFrame) -> DataFrame:
         ),
         lambda x: x.isNotNull(),
     )
-    return parsed.drop("f").withColumn("bad_columns", bad)
+    return parsed.withColumn("bad_columns", bad).drop("f")
 
 
 def headers(lines: DataFrame) -> DataFrame:
