@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def parse_int32(text: Column) -> Column:
     """Signed ASCII digits within 32 bits, no spaces; anything else is null."""
-    wide = F.when(text.rlike(INT_PATTERN), text.try_cast("decimal(38,0)"))
-    return F.when(wide.between(INT_MIN, INT_MAX), wide.cast("int"))
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def parse_bool(text: Column) -> Column:

@@ -103,12 +103,8 @@ _DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _fits(value, type_name: str):
-    if type_name == "int":
-        wide = F.when(value.rlike(_INT_RE), value.try_cast("decimal(38,0)"))
-        return wide.between(-(2**31), 2**31 - 1)
-    if type_name == "bigint":
-        wide = F.when(value.rlike(_INT_RE), value.try_cast("decimal(38,0)"))
-        return wide.between(-(2**63), 2**63 - 1)
+    if type_name in ("int", "bigint"):
+        return F.when(value.rlike(_INT_RE), value.try_cast(type_name).isNotNull()).otherwise(F.lit(False))
     if type_name == "double":
         return value.rlike(_DOUBLE_RE)
     if type_name == "boolean":

@@ -41,6 +41,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when the path is missing or holds no data."""
+    if not path_exists(spark, path):
+        return None
     try:
         df = spark.read.parquet(path)
         df.schema

@@ -191,19 +191,22 @@ def landing_typed_rows(lines: DataFrame) -> DataFrame:
 
 
 def record_checks(records: DataFrame) -> DataFrame:
-    """Per record: field_count and the landing columns whose field fails its type."""
-    fields = split_fields(F.col("text"), LANDING_COLUMNS).alias("f")
-    parsed = records.select("*", field_count(F.col("text")).alias("field_count"), fields)
-    bad = F.filter(
-        F.array(
-            *[
-                F.when(is_bad_field(F.col(f"f.{f.name}"), f.dataType), F.lit(f.name))
-                for f in LANDING_SCHEMA.fields
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    return parsed.withColumn("bad_columns", bad).drop("f")
+    """Per record: field_count and the landing columns whose field fails its type.
+
+    The parsed fields are referenced once, through a lambda, so a filter on the
+    result that the optimizer pushes towards the scan still parses each record once.
+    """
+    fields = split_fields(F.col("text"), LANDING_COLUMNS)
+
+    def failing(parsed: Column) -> Column:
+        names = [
+            F.when(is_bad_field(parsed[f.name], f.dataType), F.lit(f.name))
+            for f in LANDING_SCHEMA.fields
+        ]
+        return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+    bad = F.transform(F.array(fields), failing)[0]
+    return records.select("*", field_count(F.col("text")).alias("field_count"), bad.alias("bad_columns"))
 
 
 def headers(lines: DataFrame) -> DataFrame:
