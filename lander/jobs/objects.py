@@ -58,3 +58,26 @@ def landing_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def header_check(spark: SparkSession, root: str) -> DataFrame:
     return lops.header_check(tables.landing_objects(spark, root), tables.landing_lines(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for some of the jobs above, over views named like
+# the tables.  Tests run them next to the jobs.
+TAGGED_OBJECTS_SQL = "SELECT *, 'landing' AS source_zone FROM landing_objects"
+STAMPED_OBJECTS_SQL = (
+    "SELECT *, TIMESTAMPTZ '2026-07-01 00:00:00+00' AS ingest_datetime FROM landing_objects"
+)
+KEY_CATEGORIES_SQL = (
+    "SELECT object_id, object_key, split_part(object_key, '_', 1) AS category FROM landing_objects"
+)
+OBJECT_URIS_SQL = "SELECT object_id, 's3a://' || bucket || '/' || object_key AS uri FROM landing_objects"
+LATEST_VERSIONS_SQL = (
+    "SELECT bucket, object_key, arg_max(object_id, (sequencer, object_id)) AS object_id, "
+    "arg_max(size_bytes, (sequencer, object_id)) AS size_bytes, "
+    "arg_max(last_modified, (sequencer, object_id)) AS last_modified, COUNT(*) AS versions "
+    "FROM landing_objects GROUP BY bucket, object_key"
+)
+INVENTORY_SQL = (
+    "SELECT bucket, split_part(object_key, '_', 1) AS category, COUNT(DISTINCT object_key) AS keys, "
+    "COUNT(*) AS versions, SUM(size_bytes) AS bytes, COUNT(*) FILTER (WHERE size_bytes = 0) AS empty_versions, "
+    "MAX(last_modified) AS last_landed FROM landing_objects GROUP BY 1, 2"
+)

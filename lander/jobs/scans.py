@@ -70,3 +70,7 @@ def notification_scan(spark: SparkSession, root: str) -> DataFrame:
 def row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of landed lines, blank and header lines included."""
     return tables.landing_lines(spark, root).agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB dialect), over views named like the tables.
+LINE_COUNT_SQL = "SELECT COUNT(*) AS n FROM landing_lines"

@@ -193,3 +193,41 @@ def approx_frequent_artists(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_stored_rows(spark: SparkSession, root: str, seed: int = 17) -> DataFrame:
     return ins.sample_rows(_stored(spark, root), 0.01, seed)
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return, over
+# views named like the tables.  Tests run them next to the jobs.
+STORED_ROWS_SQL = "SELECT * FROM stored_artists"
+CATEGORY_COLUMN_SQL = "SELECT language_category FROM stored_artists"
+ROWS_WITHOUT_LOAD_TIME_SQL = "SELECT * EXCLUDE (ingest_datetime) FROM stored_artists"
+KOREAN_ROWS_SQL = "SELECT * FROM stored_artists WHERE language_category = 'korean'"
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT language_category FROM stored_artists"
+KOREAN_OR_POPULAR_ALL_SQL = (
+    "SELECT * FROM stored_artists WHERE language_category = 'korean' "
+    "UNION ALL SELECT * FROM stored_artists WHERE popularity >= 90"
+)
+KOREAN_OR_POPULAR_DISTINCT_SQL = (
+    "SELECT * FROM stored_artists WHERE language_category = 'korean' "
+    "UNION SELECT * FROM stored_artists WHERE popularity >= 90"
+)
+LOADED_SINCE_APRIL_SQL = (
+    "SELECT * FROM stored_artists WHERE ingest_datetime >= TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+)
+CATEGORY_SUMMARY_SQL = (
+    "SELECT language_category, COUNT(*) AS rows, COUNT(DISTINCT ingest_datetime) AS loads, "
+    "MAX(ingest_datetime) AS last_load FROM stored_artists GROUP BY language_category"
+)
+LOAD_AUDIT_SQL = (
+    "SELECT language_category, ingest_datetime, COUNT(*) AS rows, "
+    "COUNT(DISTINCT artist_link) AS artists, COUNT(*) FILTER (WHERE artist_name IS NULL) AS null_names "
+    "FROM stored_artists GROUP BY language_category, ingest_datetime"
+)
+DUPLICATE_ROWS_SQL = (
+    "SELECT * EXCLUDE (ingest_datetime), COUNT(*) AS copies, COUNT(DISTINCT ingest_datetime) AS loads "
+    "FROM stored_artists GROUP BY ALL HAVING COUNT(*) >= 2"
+)
+LATEST_LOAD_ROWS_SQL = (
+    "SELECT s.* FROM stored_artists s JOIN (SELECT language_category, MAX(ingest_datetime) AS t "
+    "FROM stored_artists GROUP BY language_category) m "
+    "ON s.language_category = m.language_category AND s.ingest_datetime = m.t"
+)
