@@ -32,6 +32,9 @@ from lander.functions.fields import is_bad_field, parse_as
 from lander.schemas import ARTIST_HEADER, LANDING_COLUMNS, LANDING_SCHEMA
 from lander.session import materialize
 
+# Lines per block of the two-level prefix over parser states.
+BLOCK_LINES = 1 << 16
+BLOCK_CONF = "lander.records.blockLines"
 # Member lines or objects broadcast to the anti join at most; above it the join shuffles.
 DEFAULT_BROADCAST_SPAN_LINES = 2_000_000
 BROADCAST_CONF = "lander.records.broadcastSpanLines"
@@ -60,52 +63,112 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def continuation_lines(data: DataFrame, objects: DataFrame) -> DataFrame:
+def _odd(n: Column) -> Column:
+    return (n % 2) == 1
+
+
+def _state_after_prefix(
+    order: Window, value: Column, is_reset: Column, flips_upto: Column, entering: Column
+) -> Column:
+    """Parser state after the rows before the current one in ``order``.
+
+    The last reset before the row sets the state, and every flipping row after it
+    toggles it; with no reset, the ``entering`` state is toggled by every flip.
+    ``flips_upto`` counts flips up to and including each row.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    reset_value = F.last(F.when(is_reset, value), ignorenulls=True).over(before)
+    reset_flips = F.last(F.when(is_reset, flips_upto), ignorenulls=True).over(before)
+    flips_before = F.coalesce(F.lag(flips_upto, 1).over(order), F.lit(0))
+    return F.when(reset_value.isNotNull(), reset_value != _odd(flips_before - reset_flips)).otherwise(
+        entering != _odd(flips_before)
+    )
+
+
+def continuation_lines(data: DataFrame, objects: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Lines of multi-line records: object_id, line_no, record_start.
 
     Each line maps the parser state at its start (record start, or inside a quoted
     field) to the state at its end.  A line whose two outcomes agree resets the state;
     one that opens from a record start but closes from inside flips it; any other
     line keeps it.  The state before a line is therefore the last reset before it,
-    flipped once per flipping line since, which window functions compute over the
-    line flags alone (the text is not shuffled).  Only ``objects`` holding at least
-    one line that opens a quoted field are examined.
+    flipped once per flipping line since.
+
+    That prefix runs in two levels so no window holds more than one block of lines
+    of one object, however large the object: first within each block (starting
+    from an unknown state), then over the blocks of each object (one summary row per
+    block), and the block's entering state is joined back.  Only the flags move,
+    never the text, and only for ``objects`` holding a line that opens a quoted
+    field.  The member lines found are few, so the last window, which points each
+    member at the line its record starts on, runs over members only.
     """
     text = F.col("text")
     flags = data.join(objects, "object_id", "left_semi").select(
         "object_id",
         "line_no",
+        F.floor(F.col("line_no") / block_lines).alias("block"),
         text.rlike(OPENS_FROM_START).alias("o"),
         text.rlike(OPENS_FROM_INSIDE).alias("i"),
     )
-    order = Window.partitionBy("object_id").orderBy("line_no")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    resets = F.col("o") == F.col("i")
-    flips = F.col("o") & ~F.col("i")
-    counted = flags.withColumn("flips", F.sum(flips.cast("int")).over(upto))
-    prev_flips = F.coalesce(F.lag("flips", 1).over(order), F.lit(0))
-    reset_value = F.last(F.when(resets, F.col("o")), ignorenulls=True).over(before)
-    reset_flips = F.last(F.when(resets, F.col("flips")), ignorenulls=True).over(before)
-    inside = F.when(
-        reset_value.isNotNull(), reset_value != (((prev_flips - reset_flips) % 2) == 1)
-    ).otherwise((prev_flips % 2) == 1)
-    state = counted.withColumn("inside", inside)
-    starts = state.withColumn(
-        "record_start",
-        F.max(F.when(~F.col("inside"), F.col("line_no"))).over(upto),
+    is_reset = F.col("o") == F.col("i")
+    is_flip = F.col("o") & ~F.col("i")
+    in_block = Window.partitionBy("object_id", "block").orderBy("line_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = flags.withColumn("flips", F.sum(is_flip.cast("int")).over(upto))
+    # Within the block, from an unknown start: the state after each line when a
+    # reset has been seen (else null), and the flips so far.
+    after_reset = F.last(F.when(is_reset, F.col("o")), ignorenulls=True).over(upto)
+    reset_flips = F.last(F.when(is_reset, F.col("flips")), ignorenulls=True).over(upto)
+    local = counted.select(
+        "*",
+        F.when(after_reset.isNotNull(), after_reset != _odd(F.col("flips") - reset_flips)).alias("exit_fixed"),
+    )
+    summary = local.groupBy("object_id", "block").agg(
+        F.max_by(F.struct("exit_fixed", "flips"), F.col("line_no")).alias("s")
     )
-    return starts.where(F.col("inside") | F.col("o")).select(
-        "object_id", "line_no", "record_start"
+    over_blocks = Window.partitionBy("object_id").orderBy("block")
+    blocks = summary.select(
+        "object_id",
+        "block",
+        F.col("s.exit_fixed").alias("fixed"),
+        F.sum(F.when(F.col("s.exit_fixed").isNull(), F.col("s.flips") % 2).otherwise(0))
+        .over(over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("flips"),
+    )
+    entering = blocks.select(
+        "object_id",
+        "block",
+        _state_after_prefix(
+            over_blocks, F.col("fixed"), F.col("fixed").isNotNull(), F.col("flips"), F.lit(False)
+        ).alias("entering"),
+    )
+    state = local.join(entering, ["object_id", "block"]).select(
+        "object_id",
+        "line_no",
+        "o",
+        _state_after_prefix(in_block, F.col("o"), is_reset, F.col("flips"), F.col("entering")).alias("inside"),
+    )
+    members = state.where(F.col("inside") | F.col("o"))
+    by_object = Window.partitionBy("object_id").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return members.select(
+        "object_id",
+        "line_no",
+        F.max(F.when(~F.col("inside"), F.col("line_no"))).over(by_object).alias("record_start"),
     )
 
 
-def _broadcast_limit(data: DataFrame) -> int:
+def _conf_int(data: DataFrame, key: str, default: int) -> int:
     try:
-        value = data.sparkSession.conf.get(BROADCAST_CONF, None)
+        value = data.sparkSession.conf.get(key, None)
     except Exception:
         value = None
-    return int(value) if value else DEFAULT_BROADCAST_SPAN_LINES
+    return int(value) if value else default
+
+
+def _broadcast_limit(data: DataFrame) -> int:
+    return _conf_int(data, BROADCAST_CONF, DEFAULT_BROADCAST_SPAN_LINES)
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,7 +206,9 @@ def landing_records(lines: DataFrame) -> DataFrame:
         return single.select(*ID_COLUMNS, "line_no", "text", "raw")
 
     members, size = materialize(
-        continuation_lines(data, _bounded(openers, seen["objects"], limit)),
+        continuation_lines(
+            data, _bounded(openers, seen["objects"], limit), _conf_int(data, BLOCK_CONF, BLOCK_LINES)
+        ),
         "multi-line-members",
         F.count(F.lit(1)).alias("lines"),
     )
