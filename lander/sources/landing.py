@@ -3,23 +3,23 @@
 ``landing_lines`` holds one row per physical line of every landed object.  Most
 records are one line, but RFC 4180 lets a quoted field hold a line break, so a record
 can span lines, and whether a line continues a record depends on the parser state
-left by the lines before it.  The assembly avoids moving line text:
-
-1. One scan finds the objects holding a line that, read from a record start, ends
-   inside a quoted field.  Only those objects can have multi-line records.
-2. For those objects alone, window functions over two flags per line (no text)
-   derive the parser state before each line, and so the lines that belong to a
-   multi-line record and the line that record starts on.  These member lines are
-   written once to the work folder and counted during that write.
-3. Member lines are joined to their text and assembled per record (a group per
+left by the lines before it.  The assembly never moves line text to find records:
+
+1. Two regular expressions give each line two flags: does it end inside a quoted
+   field when read from a record start, and when read from inside one.  Window
+   functions over those flags alone derive the parser state before each line, in
+   two levels (within blocks of lines, then over the blocks of each object), so no
+   window holds more than one block of one object.  The lines that belong to a
+   multi-line record, with the line it starts on, are written once to the work
+   folder and counted during that write.
+2. Member lines are joined to their text and assembled per record (a group per
    record).
-4. Every other non-blank line is a record by itself, found with an anti join against
+3. Every other non-blank line is a record by itself, found with an anti join against
    the members: broadcast when their measured count allows, a sort-merge join on the
    unique (object_id, line_no) key otherwise.
 
-Files without broken quoted fields, the common case, cost one scan with no shuffle.
-Windows run per object version (never per key, so re-uploads of a hot key spread
-out), over flags of only the objects that need them.
+Windows run per object version, never per key, so the re-uploads of a hot key
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -85,7 +85,9 @@ def _state_after_prefix(
     )
 
 
-def continuation_lines(data: DataFrame, objects: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def continuation_lines(
+    data: DataFrame, objects: DataFrame | None = None, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """Lines of multi-line records: object_id, line_no, record_start.
 
     Each line maps the parser state at its start (record start, or inside a quoted
@@ -98,12 +100,13 @@ def continuation_lines(data: DataFrame, objects: DataFrame, block_lines: int = B
     of one object, however large the object: first within each block (starting
     from an unknown state), then over the blocks of each object (one summary row per
     block), and the block's entering state is joined back.  Only the flags move,
-    never the text, and only for ``objects`` holding a line that opens a quoted
-    field.  The member lines found are few, so the last window, which points each
+    never the text; ``objects``, when given, limits the work to those objects.  The
+    member lines found are few, so the last window, which points each
     member at the line its record starts on, runs over members only.
     """
     text = F.col("text")
-    flags = data.join(objects, "object_id", "left_semi").select(
+    scoped = data if objects is None else data.join(objects, "object_id", "left_semi")
+    flags = scoped.select(
         "object_id",
         "line_no",
         F.floor(F.col("line_no") / block_lines).alias("block"),
@@ -193,40 +196,36 @@ def landing_records(lines: DataFrame) -> DataFrame:
 
     Columns: object_id, bucket, object_key, line_no (the record's first line),
     text (lines without CR joined by newline), raw (original lines joined by newline).
+
+    One job finds and counts the member lines of multi-line records; the records
+    themselves are a lazy union of single lines (an anti join) and assembled
+    multi-line records (a join and a group per record), both against the members,
+    broadcast when their count allows.
     """
     data = spread(data_lines(lines), ["object_id", "line_no"])
-    limit = _broadcast_limit(data)
     single = data.where(F.col("text") != "")
-    openers, seen = materialize(
-        data.where(F.col("text").rlike(OPENS_FROM_START)).select("object_id").distinct(),
-        "quoted-objects",
-        F.count(F.lit(1)).alias("objects"),
-    )
-    if seen.get("objects", 0) == 0:
-        return single.select(*ID_COLUMNS, "line_no", "text", "raw")
-
     members, size = materialize(
-        continuation_lines(
-            data, _bounded(openers, seen["objects"], limit), _conf_int(data, BLOCK_CONF, BLOCK_LINES)
-        ),
+        continuation_lines(data, None, _conf_int(data, BLOCK_CONF, BLOCK_LINES)),
         "multi-line-members",
         F.count(F.lit(1)).alias("lines"),
     )
-    members_side = _bounded(members, size.get("lines", 0), limit)
-    joined = data.join(members_side, ["object_id", "line_no"])
-    assembled = joined.groupBy("object_id", "record_start").agg(
-        F.first("bucket").alias("bucket"),
-        F.first("object_key").alias("object_key"),
-        F.array_sort(F.collect_list(F.struct("line_no", "text", "raw"))).alias("parts"),
+    if size.get("lines", 0) == 0:
+        return single.select(*ID_COLUMNS, "line_no", "text", "raw")
+    members_side = _bounded(members, size["lines"], _broadcast_limit(data))
+    assembled = (
+        data.join(members_side, ["object_id", "line_no"])
+        .groupBy("object_id", "record_start")
+        .agg(
+            F.first("bucket").alias("bucket"),
+            F.first("object_key").alias("object_key"),
+            F.array_sort(F.collect_list(F.struct("line_no", "text", "raw"))).alias("parts"),
+        )
     )
-    multi, _ = materialize(
-        assembled.select(
-            *ID_COLUMNS,
-            F.col("record_start").alias("line_no"),
-            F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
-            F.array_join(F.transform("parts", lambda p: p["raw"]), "\n").alias("raw"),
-        ),
-        "multi-line-records",
+    multi = assembled.select(
+        *ID_COLUMNS,
+        F.col("record_start").alias("line_no"),
+        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
+        F.array_join(F.transform("parts", lambda p: p["raw"]), "\n").alias("raw"),
     )
     plain = single.join(
         members_side.select("object_id", "line_no"), ["object_id", "line_no"], "left_anti"
