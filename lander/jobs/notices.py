@@ -53,3 +53,8 @@ def notification_delay_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def key_encoding_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return nops.key_encoding_mismatch(_records(spark, root))
+
+
+def unusable_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the handler cannot turn into a load, with the reason."""
+    return nops.unusable_messages(tables.notification_messages(spark, root))

@@ -518,3 +518,21 @@ def test_replay_safe_ingest(spark, root, t):
             if v > table_rows[k]:
                 table_rows[k] = v
     assert got(loads.replay_safe_ingest(spark, root), IDENT) == +table_rows
+
+
+def test_unusable_messages(spark, root, t):
+    import json
+
+    exp = []
+    for m in t["notification_messages"].itertuples():
+        try:
+            doc = json.loads(m.body)
+        except Exception:
+            exp.append((m.message_id, m.received_at, "invalid_json"))
+            continue
+        recs = doc.get("Records") if isinstance(doc, dict) else None
+        if not isinstance(recs, list):
+            exp.append((m.message_id, m.received_at, "no_records"))
+        elif not recs:
+            exp.append((m.message_id, m.received_at, "empty_records"))
+    assert got(notices.unusable_messages(spark, root)) == M.bag(exp)
