@@ -20,6 +20,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lander.session import made_here
+
 COMPRESSION = "snappy"
 
 
@@ -137,7 +139,7 @@ def replace_contents(df: DataFrame, path: str) -> DataFrame:
         if had_table:
             fs.rename(jretired, jtable)
         raise OSError(f"could not move the new contents into {path}")
-    if had_table:
+    if had_table and made_here(path):
         fs.delete(jretired, True)
     return spark.read.parquet(path)
 

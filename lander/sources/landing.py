@@ -7,11 +7,13 @@ left by the lines before it.  The assembly never moves line text to find records
 
 1. Two regular expressions give each line two flags: does it end inside a quoted
    field when read from a record start, and when read from inside one.  Window
-   functions over those flags alone derive the parser state before each line, in
-   two levels (within blocks of lines, then over the blocks of each object), so no
-   window holds more than one block of one object.  The lines that belong to a
-   multi-line record, with the line it starts on, are written once to the work
-   folder and counted during that write.
+   functions over those flags alone, per block of lines of an object, give each
+   line's state for both states the block may start in; only lines that could
+   belong to a multi-line record (and each block's last line) are kept and written
+   to the work folder.  That small table is chained over the blocks of each object
+   to fix every line's state; the member lines of multi-line records, with the line
+   each record starts on, are written and counted.  No window holds more than one
+   block of one object, and the text is read once.
 2. Member lines are joined to their text and assembled per record (a group per
    record).
 3. Every other non-blank line is a record by itself, found with an anti join against
@@ -85,28 +87,21 @@ def _state_after_prefix(
     )
 
 
-def continuation_lines(
-    data: DataFrame, objects: DataFrame | None = None, block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """Lines of multi-line records: object_id, line_no, record_start.
+def state_candidates(data: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Per block of each object, the lines whose parser state can matter.
 
     Each line maps the parser state at its start (record start, or inside a quoted
     field) to the state at its end.  A line whose two outcomes agree resets the state;
     one that opens from a record start but closes from inside flips it; any other
-    line keeps it.  The state before a line is therefore the last reset before it,
-    flipped once per flipping line since.
-
-    That prefix runs in two levels so no window holds more than one block of lines
-    of one object, however large the object: first within each block (starting
-    from an unknown state), then over the blocks of each object (one summary row per
-    block), and the block's entering state is joined back.  Only the flags move,
-    never the text; ``objects``, when given, limits the work to those objects.  The
-    member lines found are few, so the last window, which points each
-    member at the line its record starts on, runs over members only.
+    line keeps it.  Within a block, window functions give the state before and after
+    every line for both possible states the block may start in.  Kept are the lines
+    that could open or continue a multi-line record under either start, and the last
+    line of every block (whose after-states summarise the block); all other lines are
+    single-line records whatever happened before.  Only the flags move, never the
+    text, and no window holds more than one block of one object.
     """
     text = F.col("text")
-    scoped = data if objects is None else data.join(objects, "object_id", "left_semi")
-    flags = scoped.select(
+    flags = data.select(
         "object_id",
         "line_no",
         F.floor(F.col("line_no") / block_lines).alias("block"),
@@ -118,38 +113,62 @@ def continuation_lines(
     in_block = Window.partitionBy("object_id", "block").orderBy("line_no")
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = flags.withColumn("flips", F.sum(is_flip.cast("int")).over(upto))
-    # Within the block, from an unknown start: the state after each line when a
-    # reset has been seen (else null), and the flips so far.
-    after_reset = F.last(F.when(is_reset, F.col("o")), ignorenulls=True).over(upto)
+    reset_value = F.last(F.when(is_reset, F.col("o")), ignorenulls=True).over(upto)
     reset_flips = F.last(F.when(is_reset, F.col("flips")), ignorenulls=True).over(upto)
-    local = counted.select(
+    fixed = F.when(reset_value.isNotNull(), reset_value != _odd(F.col("flips") - reset_flips))
+    after = counted.select(
         "*",
-        F.when(after_reset.isNotNull(), after_reset != _odd(F.col("flips") - reset_flips)).alias("exit_fixed"),
+        F.coalesce(fixed, _odd(F.col("flips"))).alias("after_out"),
+        F.coalesce(fixed, ~_odd(F.col("flips"))).alias("after_in"),
     )
-    summary = local.groupBy("object_id", "block").agg(
-        F.max_by(F.struct("exit_fixed", "flips"), F.col("line_no")).alias("s")
+    states = after.select(
+        "object_id",
+        "block",
+        "line_no",
+        "o",
+        "after_out",
+        "after_in",
+        F.coalesce(F.lag("after_out", 1).over(in_block), F.lit(False)).alias("before_out"),
+        F.coalesce(F.lag("after_in", 1).over(in_block), F.lit(True)).alias("before_in"),
+        F.lead("line_no", 1).over(in_block).isNull().alias("last_in_block"),
     )
-    over_blocks = Window.partitionBy("object_id").orderBy("block")
-    blocks = summary.select(
+    return states.where(
+        F.col("before_out") | F.col("before_in") | F.col("o") | F.col("last_in_block")
+    )
+
+
+def continuation_lines(candidates: DataFrame) -> DataFrame:
+    """Lines of multi-line records: object_id, line_no, record_start.
+
+    The blocks of each object are chained with one window over a row per block,
+    which gives the state each block starts in; each candidate line then takes its
+    state from the matching hypothesis.  Member lines are few, so the last window,
+    which points each member at the line its record starts on, runs over members
+    only.
+    """
+    ends = candidates.where(F.col("last_in_block")).select(
         "object_id",
         "block",
-        F.col("s.exit_fixed").alias("fixed"),
-        F.sum(F.when(F.col("s.exit_fixed").isNull(), F.col("s.flips") % 2).otherwise(0))
-        .over(over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("flips"),
+        F.col("after_out").alias("value"),
+        (F.col("after_out") == F.col("after_in")).alias("resets"),
+        (F.col("after_out") & ~F.col("after_in")).cast("int").alias("flip"),
+    )
+    over_blocks = Window.partitionBy("object_id").orderBy("block")
+    counted = ends.withColumn(
+        "flips", F.sum("flip").over(over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    entering = blocks.select(
+    entering = counted.select(
         "object_id",
         "block",
         _state_after_prefix(
-            over_blocks, F.col("fixed"), F.col("fixed").isNotNull(), F.col("flips"), F.lit(False)
+            over_blocks, F.col("value"), F.col("resets"), F.col("flips"), F.lit(False)
         ).alias("entering"),
     )
-    state = local.join(entering, ["object_id", "block"]).select(
+    state = candidates.join(entering, ["object_id", "block"]).select(
         "object_id",
         "line_no",
         "o",
-        _state_after_prefix(in_block, F.col("o"), is_reset, F.col("flips"), F.col("entering")).alias("inside"),
+        F.when(F.col("entering"), F.col("before_in")).otherwise(F.col("before_out")).alias("inside"),
     )
     members = state.where(F.col("inside") | F.col("o"))
     by_object = Window.partitionBy("object_id").orderBy("line_no").rowsBetween(
@@ -174,7 +193,7 @@ def _broadcast_limit(data: DataFrame) -> int:
     return _conf_int(data, BROADCAST_CONF, DEFAULT_BROADCAST_SPAN_LINES)
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread(df: DataFrame, keys: list) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than cores.
 
     Large tables already arrive in many splits and are left alone; a small table in
@@ -202,12 +221,12 @@ def landing_records(lines: DataFrame) -> DataFrame:
     multi-line records (a join and a group per record), both against the members,
     broadcast when their count allows.
     """
-    data = spread(data_lines(lines), ["object_id", "line_no"])
+    block_lines = _conf_int(lines, BLOCK_CONF, BLOCK_LINES)
+    data = spread(data_lines(lines), ["object_id", F.floor(F.col("line_no") / block_lines)])
     single = data.where(F.col("text") != "")
+    candidates, _ = materialize(state_candidates(data, block_lines), "parser-state-candidates")
     members, size = materialize(
-        continuation_lines(data, None, _conf_int(data, BLOCK_CONF, BLOCK_LINES)),
-        "multi-line-members",
-        F.count(F.lit(1)).alias("lines"),
+        continuation_lines(candidates), "multi-line-members", F.count(F.lit(1)).alias("lines")
     )
     if size.get("lines", 0) == 0:
         return single.select(*ID_COLUMNS, "line_no", "text", "raw")
