@@ -74,7 +74,9 @@ def new_rows(
         if categories is not None:
             right = right.where(F.col(CATEGORY).isin(categories))
         else:
-            right = right.join(left.select(CATEGORY).distinct(), CATEGORY, "left_semi")
+            right = right.join(left.select(CATEGORY).distinct(), CATEGORY, "left_semi").select(
+                *left.columns
+            )
     return left.exceptAll(right)
 
 
