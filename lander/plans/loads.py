@@ -223,3 +223,24 @@ __all__ = [
     "split_valid",
     "field_count",
 ]
+
+
+def load_object_file(
+    spark,
+    uri: str,
+    key: str,
+    table_path: str,
+    snapshot_path: str | None = None,
+    at: dt.datetime | None = None,
+) -> DataFrame:
+    """The load job for an object kept as a file: read it, tag it, add it to the table.
+
+    ``uri`` is where the object is read (``s3a://bucket/key`` or any Hadoop path) and
+    ``key`` the object key the category comes from.  Reading uses the fixed landing
+    schema with RFC 4180 quoting; the rank column is dropped.
+    """
+    from lander.sources.files import csv_scan_typed
+
+    typed = csv_scan_typed(spark, uri)
+    batch = as_batch(typed, key.split("_")[0], at)
+    return append_or_create(batch, table_path, snapshot_path=snapshot_path)
