@@ -33,8 +33,12 @@ def split_fields(text: Column, names: list[str]) -> Column:
 
 
 def field_count(text: Column) -> Column:
-    """Number of fields of one record: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, r'"[^"]*"', "")
+    """Number of fields of one record: commas outside quoted fields, plus one.
+
+    Only a quote that opens a field starts a quoted section (a doubled quote inside
+    it is a literal quote); a quote inside an unquoted field is a plain character.
+    """
+    unquoted = F.regexp_replace(text, r'(^|,)"(?:[^"]++|"")*+("|$)', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 
