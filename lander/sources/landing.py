@@ -9,16 +9,17 @@ left by the lines before it.  The assembly never moves line text to find records
    field when read from a record start, and when read from inside one.  Window
    functions over those flags alone, per block of lines of an object, give each
    line's state for both states the block may start in; only lines that could
-   belong to a multi-line record (and each block's last line) are kept and written
-   to the work folder.  That small table is chained over the blocks of each object
-   to fix every line's state; the member lines of multi-line records, with the line
-   each record starts on, are written and counted.  No window holds more than one
-   block of one object, and the text is read once.
+   belong to a multi-line record (and each block's last line) are kept, written
+   to the work folder and counted.  That small table is chained over the blocks of
+   each object to fix every line's state and give the member lines of multi-line
+   records, with the line each record starts on.  No window holds more than one
+   block of one object, and finding members reads the text once.
 2. Member lines are joined to their text and assembled per record (a group per
    record).
 3. Every other non-blank line is a record by itself, found with an anti join against
-   the members: broadcast when their measured count allows, a sort-merge join on the
-   unique (object_id, line_no) key otherwise.
+   the members: broadcast when the candidates' measured count (an upper bound on
+   the members) allows, a sort-merge join on the unique (object_id, line_no) key
+   otherwise.
 
 Windows run per object version, never per key, so the re-uploads of a hot key
 spread over many tasks.
@@ -216,21 +217,26 @@ def landing_records(lines: DataFrame) -> DataFrame:
     Columns: object_id, bucket, object_key, line_no (the record's first line),
     text (lines without CR joined by newline), raw (original lines joined by newline).
 
-    One job finds and counts the member lines of multi-line records; the records
+    One job writes and counts the candidate lines of multi-line records (a record
+    can only span lines when some line opens a quoted field); the records
     themselves are a lazy union of single lines (an anti join) and assembled
-    multi-line records (a join and a group per record), both against the members,
-    broadcast when their count allows.
+    multi-line records (a join and a group per record), both against the member
+    lines derived from the candidates, broadcast when the candidates' count, an
+    upper bound on the members, allows.
     """
     block_lines = _conf_int(lines, BLOCK_CONF, BLOCK_LINES)
     data = spread(data_lines(lines), ["object_id", F.floor(F.col("line_no") / block_lines)])
     single = data.where(F.col("text") != "")
-    candidates, _ = materialize(state_candidates(data, block_lines), "parser-state-candidates")
-    members, size = materialize(
-        continuation_lines(candidates), "multi-line-members", F.count(F.lit(1)).alias("lines")
+    candidates, seen = materialize(
+        state_candidates(data, block_lines),
+        "parser-state-candidates",
+        F.count_if(F.col("o")).alias("openers"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    if size.get("lines", 0) == 0:
+    if seen.get("openers", 0) == 0:
         return single.select(*ID_COLUMNS, "line_no", "text", "raw")
-    members_side = _bounded(members, size["lines"], _broadcast_limit(data))
+    # Members are a subset of the candidates, so the candidates' count bounds them.
+    members_side = _bounded(continuation_lines(candidates), seen["rows"], _broadcast_limit(data))
     assembled = (
         data.join(members_side, ["object_id", "line_no"])
         .groupBy("object_id", "record_start")
