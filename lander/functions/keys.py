@@ -31,8 +31,9 @@ def object_uri(bucket: Column | str, key: Column | str, scheme: str = "s3a://")
 def decode_key(key: Column | str) -> Column:
     """URL-decode a key the way object-store notifications encode it.
 
-    ``+`` is a space and ``%XX`` are UTF-8 bytes.  A key with a malformed escape is
-    kept as given instead of failing the job.
+    ``+`` is a space and ``%XX`` are UTF-8 bytes; a ``%`` not followed by two hex
+    digits stays a literal ``%`` instead of failing the job.
     """
     k = _col(key)
-    return F.coalesce(F.try_url_decode(k), k)
+    escaped = F.regexp_replace(k, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(escaped), k)

@@ -38,7 +38,7 @@ from lander.session import materialize
 # Lines per block of the two-level prefix over parser states.
 BLOCK_LINES = 1 << 16
 BLOCK_CONF = "lander.records.blockLines"
-# Member lines or objects broadcast to the anti join at most; above it the join shuffles.
+# Candidate lines at most for broadcasting the member lines; above it the joins shuffle.
 DEFAULT_BROADCAST_SPAN_LINES = 2_000_000
 BROADCAST_CONF = "lander.records.broadcastSpanLines"
 

@@ -83,9 +83,12 @@ def test_key_category(spark, key, category):
 
 
 def test_decode_key(spark):
-    keys = ["a+b%281%29.csv", "%E6%99%B4_x.csv", "bad%zz.csv", None]
+    from urllib.parse import unquote_plus
+
+    keys = ["a+b%281%29.csv", "%E6%99%B4_x.csv", "bad%zz+x.csv", "tail%", "%e6%99%b4+%2B.csv", "%FF_x"]
     got = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(decode_key("k")).collect()]
-    assert got == ["a b(1).csv", "晴_x.csv", "bad%zz.csv", None]
+    assert got == [unquote_plus(k) for k in keys]
+    assert spark.createDataFrame([(None,)], "k string").select(decode_key("k")).first()[0] is None
 
 
 def test_multiset_difference_is_not_anti_join(spark):
