@@ -47,13 +47,38 @@ def object_lines(lines: DataFrame, object_ids: list[int]) -> DataFrame:
     return lines.where(F.col("object_id").isin(object_ids))
 
 
-def as_batch(typed: DataFrame, category, at: dt.datetime | None = None) -> DataFrame:
-    """Typed rows to table rows: payload columns, category, load time."""
+def as_batch(typed: DataFrame, category, at: dt.datetime | None = None, offset_us=None) -> DataFrame:
+    """Typed rows to table rows: payload columns, category, load time.
+
+    ``offset_us``, a column of microseconds, gives rows of different loads in one
+    job their own load times after ``at``.
+    """
     cat = category if not isinstance(category, str) else F.lit(category)
-    return typed.select(
-        *PAYLOAD_COLUMNS,
-        cat.alias(CATEGORY),
-        F.lit(load_time(at)).cast("timestamp").alias(LOAD_TIME),
+    start = F.lit(load_time(at)).cast("timestamp")
+    when = start if offset_us is None else F.timestamp_micros(F.unix_micros(start) + offset_us)
+    return typed.select(*PAYLOAD_COLUMNS, cat.alias(CATEGORY), when.alias(LOAD_TIME))
+
+
+def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal") -> DataFrame:
+    """Adds ``name``: 0 .. n-1, one per row, without a window over the whole table.
+
+    Rows are numbered within each partition, then shifted by the row counts of the
+    partitions before them (a table of one row per partition).
+    """
+    parts = df.withColumn("_part", F.spark_partition_id())
+    within = parts.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    )
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return within.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_rn")).alias(name)
     )
 
 
@@ -98,21 +123,22 @@ def ingest_notified(
     """Load every landed version that delivered records name, in one job.
 
     Each resolving (message, record) loads its object once more, so redeliveries load
-    again.  Lines are read only for named objects (a semi join on their ids), records
-    are assembled once per object, and the join back to the records restores one copy
-    of the rows per record.
+    again, each with its own load time.  Lines are read only for named objects (a
+    semi join on their ids), records are assembled once per object, and the join back
+    to the records restores one copy of the rows per record.
     """
     records = notification_records(messages)
-    resolved, _ = materialize(
+    named, _ = materialize(
         resolve_records(records, objects).select(
             "message_id", "record_index", "object_id", key_category("object_key").alias(CATEGORY)
         ),
         "resolved-records",
     )
+    resolved, _ = materialize(with_ordinal(named, ["message_id", "record_index"], "load_no"), "load-numbers")
     named_ids = resolved.select("object_id").distinct()
     typed = typed_rows(landing_records(lines.join(named_ids, "object_id", "left_semi")))
     rows = typed.join(resolved, "object_id")
-    batch = as_batch(rows, F.col(CATEGORY), at)
+    batch = as_batch(rows, F.col(CATEGORY), at, offset_us=F.col("load_no"))
     table = append_or_create(batch, table_path)
     return NotifiedLoad(table=table, unresolved=orphan_notifications(records, objects))
 

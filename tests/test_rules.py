@@ -118,3 +118,11 @@ def test_bag_properties(spark, batch, table):
     assert Counter((r[0], r[1]) for r in merged.collect()) == Counter(set(batch) | set(table))
     again = setops.merge_distinct(b, merged, ignore=[])
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_ordinals_are_dense_and_unique(spark):
+    from lander.plans.loads import with_ordinal
+
+    df = spark.range(0, 500, 1, 6).selectExpr("id % 17 as k", "id")
+    got = sorted(r.ordinal for r in with_ordinal(df, ["k", "id"]).collect())
+    assert got == list(range(500))
