@@ -157,10 +157,16 @@ def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at
     where ``c_j`` counts the row in object ``j`` and ``s`` in the stored table, so a
     row ends up ``max(s, max_k c_k)`` times.  That is computed for all objects at once:
     rows are counted per (row, object) with map-side combining, and a window per row
-    value runs over the objects holding it, never over lines.
+    value runs over the objects holding it, never over lines.  Step ``k`` stamps
+    its rows with the run start plus ``k`` microseconds.
     """
     start = load_time(at)
-    ordered = objects.select("object_id", "last_modified")
+    # Steps in landing order: range-partitioned by landing time, then numbered, so
+    # step numbers follow landing order without a window over all objects.
+    by_landing = objects.select("object_id", "last_modified").repartitionByRange(
+        objects.sparkSession.sparkContext.defaultParallelism, "last_modified", "object_id"
+    )
+    ordered = with_ordinal(by_landing, ["last_modified", "object_id"], "step")
     counts = (
         typed.select("object_id", *PAYLOAD_COLUMNS, key_category(F.col("object_key")).alias(CATEGORY))
         .groupBy("object_id", *ROW_IDENTITY)
@@ -169,16 +175,13 @@ def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at
     )
     held = stored.groupBy(*ROW_IDENTITY).agg(F.count(F.lit(1)).alias("s"))
     with_held = counts.join(held, [counts[c].eqNullSafe(held[c]) for c in ROW_IDENTITY], "left").select(
-        *[counts[c] for c in ROW_IDENTITY], "object_id", "last_modified", "c", F.coalesce(held["s"], F.lit(0)).alias("s")
+        *[counts[c] for c in ROW_IDENTITY], "object_id", "step", "c", F.coalesce(held["s"], F.lit(0)).alias("s")
     )
-    order = Window.partitionBy(*ROW_IDENTITY).orderBy("last_modified", "object_id")
+    order = Window.partitionBy(*ROW_IDENTITY).orderBy("step")
     earlier = F.max("c").over(order.rowsBetween(Window.unboundedPreceding, -1))
     high = F.greatest(F.col("s"), F.coalesce(earlier, F.lit(0)))
     adds = with_held.withColumn("add", F.greatest(F.col("c") - high, F.lit(0))).where(F.col("add") > 0)
-    first_landed = objects.agg(F.min("last_modified")).scalar()
-    step_time = F.timestamp_micros(
-        F.lit(int(start.timestamp() * 1_000_000)) + F.unix_micros("last_modified") - F.unix_micros(first_landed)
-    )
+    step_time = F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + F.col("step"))
     expanded = adds.select(
         *PAYLOAD_COLUMNS, CATEGORY, step_time.alias(LOAD_TIME), F.explode(F.sequence(F.lit(1), F.col("add"))).alias("copy")
     )
