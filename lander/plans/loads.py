@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lander.functions.csvtext import field_count
 from lander.functions.keys import key_category
 from lander.operators.columns import load_time
 from lander.operators.notices import orphan_notifications, resolve_records
@@ -250,7 +249,8 @@ __all__ = [
     "replay_safe_ingest",
     "quarantine_load",
     "split_valid",
-    "field_count",
+    "with_ordinal",
+    "load_object_file",
 ]
 
 
