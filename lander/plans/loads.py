@@ -149,17 +149,17 @@ def load_all_landed(lines: DataFrame, table_path: str, at: dt.datetime | None =
     return append_or_create(batch, table_path)
 
 
-def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """Rows an idempotent replay adds when objects load one by one in landing order.
+def replay_plan(typed: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per distinct row and landed object: its count there (``c``), the step it loads
+    in and how many copies that step adds (``add``) when objects load one by one in
+    landing order, each adding only rows the table does not hold yet.
 
     Loading object ``k`` adds each row ``max(0, c_k - max(s, c_1..c_{k-1}))`` times,
     where ``c_j`` counts the row in object ``j`` and ``s`` in the stored table, so a
     row ends up ``max(s, max_k c_k)`` times.  That is computed for all objects at once:
     rows are counted per (row, object) with map-side combining, and a window per row
-    value runs over the objects holding it, never over lines.  Step ``k`` stamps
-    its rows with the run start plus ``k`` microseconds.
+    value runs over the objects holding it, never over lines.
     """
-    start = load_time(at)
     # Steps in landing order: range-partitioned by landing time, then numbered, so
     # step numbers follow landing order without a window over all objects.
     by_landing = objects.select("object_id", "last_modified").repartitionByRange(
@@ -179,7 +179,13 @@ def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at
     order = Window.partitionBy(*ROW_IDENTITY).orderBy("step")
     earlier = F.max("c").over(order.rowsBetween(Window.unboundedPreceding, -1))
     high = F.greatest(F.col("s"), F.coalesce(earlier, F.lit(0)))
-    adds = with_held.withColumn("add", F.greatest(F.col("c") - high, F.lit(0))).where(F.col("add") > 0)
+    return with_held.withColumn("add", F.greatest(F.col("c") - high, F.lit(0)))
+
+
+def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Rows an idempotent replay adds; step ``k`` stamps the run start plus ``k`` µs."""
+    start = load_time(at)
+    adds = replay_plan(typed, objects, stored).where(F.col("add") > 0)
     step_time = F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + F.col("step"))
     expanded = adds.select(
         *PAYLOAD_COLUMNS, CATEGORY, step_time.alias(LOAD_TIME), F.explode(F.sequence(F.lit(1), F.col("add"))).alias("copy")
@@ -187,6 +193,20 @@ def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at
     return expanded.select(*ARTIST_COLUMNS)
 
 
+def replay_report(typed: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per landed object with typed rows: its replay step, rows, rows added, rows skipped."""
+    plan = replay_plan(typed, objects, stored)
+    return plan.groupBy("object_id", "step").agg(
+        F.sum("c").alias("batch_rows"), F.sum("add").alias("added_rows")
+    ).select(
+        "object_id",
+        "step",
+        F.col("batch_rows").cast("long"),
+        F.col("added_rows").cast("long"),
+        (F.col("batch_rows") - F.col("added_rows")).cast("long").alias("skipped_rows"),
+    )
+
+
 def replay_safe_ingest(
     lines: DataFrame, objects: DataFrame, table_path: str, at: dt.datetime | None = None
 ) -> DataFrame:
@@ -250,6 +270,7 @@ __all__ = [
     "quarantine_load",
     "split_valid",
     "with_ordinal",
+    "replay_report",
     "load_object_file",
 ]
 

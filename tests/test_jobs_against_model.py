@@ -536,3 +536,23 @@ def test_unusable_messages(spark, root, t):
         elif not recs:
             exp.append((m.message_id, m.received_at, "empty_records"))
     assert got(notices.unusable_messages(spark, root)) == M.bag(exp)
+
+
+def test_replay_report(spark, root, t):
+    o = t["landing_objects"].sort_values(["last_modified", "object_id"])
+    table_rows = M.bag(M.rows_of(t["stored_artists"], IDENT))
+    by_obj = defaultdict(list)
+    for r in M.typed(t["landing_lines"]):
+        by_obj[r[0]].append(tuple(M.norm(x) for x in (*r[5:], M.category(r[2]))))
+    exp = []
+    for step, oid in enumerate(o.object_id):
+        batch = Counter(by_obj[oid])
+        added = 0
+        for k, v in batch.items():
+            if v > table_rows[k]:
+                added += v - table_rows[k]
+                table_rows[k] = v
+        if batch:
+            total = sum(batch.values())
+            exp.append((oid, step, total, added, total - added))
+    assert got(loads.replay_report(spark, root)) == M.bag(exp)
