@@ -15,7 +15,8 @@ left by the lines before it.  The assembly never moves line text to find records
    records, with the line each record starts on.  No window holds more than one
    block of one object, and finding members reads the text once.
 2. Member lines are joined to their text and assembled per record (a group per
-   record).
+   record).  When few objects hold such records, only their lines are read for
+   this, by an id filter Parquet checks against row-group statistics.
 3. Every other non-blank line is a record by itself, found with an anti join against
    the members: broadcast when the candidates' measured count (an upper bound on
    the members) allows, a sort-merge join on the unique (object_id, line_no) key
@@ -41,6 +42,8 @@ BLOCK_CONF = "lander.records.blockLines"
 # Candidate lines at most for broadcasting the member lines; above it the joins shuffle.
 DEFAULT_BROADCAST_SPAN_LINES = 2_000_000
 BROADCAST_CONF = "lander.records.broadcastSpanLines"
+# Objects with multi-line records at most for reading only their lines by id.
+PRUNE_OBJECTS = 1000
 
 ID_COLUMNS = ["object_id", "bucket", "object_key"]
 
@@ -232,13 +235,20 @@ def landing_records(lines: DataFrame) -> DataFrame:
         "parser-state-candidates",
         F.count_if(F.col("o")).alias("openers"),
         F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(F.when(F.col("o"), F.col("object_id"))).alias("objects"),
     )
     if seen.get("openers", 0) == 0:
         return single.select(*ID_COLUMNS, "line_no", "text", "raw")
     # Members are a subset of the candidates, so the candidates' count bounds them.
     members_side = _bounded(continuation_lines(candidates), seen["rows"], _broadcast_limit(data))
+    source = data
+    if seen.get("objects", 0) <= PRUNE_OBJECTS:
+        # Few objects hold multi-line records: read only their lines for the assembly,
+        # a filter Parquet can check against row-group statistics.
+        ids = [r[0] for r in candidates.where(F.col("o")).select("object_id").distinct().collect()]
+        source = data.where(F.col("object_id").isin(ids))
     assembled = (
-        data.join(members_side, ["object_id", "line_no"])
+        source.join(members_side, ["object_id", "line_no"])
         .groupBy("object_id", "record_start")
         .agg(
             F.first("bucket").alias("bucket"),
