@@ -44,6 +44,7 @@ DEFAULT_BROADCAST_SPAN_LINES = 2_000_000
 BROADCAST_CONF = "lander.records.broadcastSpanLines"
 # Objects with multi-line records at most for reading only their lines by id.
 PRUNE_OBJECTS = 1000
+PRUNE_CONF = "lander.records.pruneObjects"
 
 ID_COLUMNS = ["object_id", "bucket", "object_key"]
 
@@ -242,7 +243,7 @@ def landing_records(lines: DataFrame) -> DataFrame:
     # Members are a subset of the candidates, so the candidates' count bounds them.
     members_side = _bounded(continuation_lines(candidates), seen["rows"], _broadcast_limit(data))
     source = data
-    if seen.get("objects", 0) <= PRUNE_OBJECTS:
+    if seen.get("objects", 0) <= _conf_int(data, PRUNE_CONF, PRUNE_OBJECTS):
         # Few objects hold multi-line records: read only their lines for the assembly,
         # a filter Parquet can check against row-group statistics.
         ids = [r[0] for r in candidates.where(F.col("o")).select("object_id").distinct().collect()]
