@@ -25,7 +25,7 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return tables.stored_artists(spark, root)
 
 
-def _copy_of_stored(spark: SparkSession, root: str, purpose: str) -> str:
+def copy_of_stored(spark: SparkSession, root: str, purpose: str) -> str:
     """Write the stored table to a new work folder (the table the job then changes)."""
     path = work_dir(spark, purpose) + "/artists"
     store.write_new(_stored(spark, root), path)
@@ -106,7 +106,7 @@ def new_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Distinct rows of the newest hot file and the table, written from a snapshot."""
-    table = _copy_of_stored(spark, root, "merge-distinct")
+    table = copy_of_stored(spark, root, "merge-distinct")
     snapshot = store.table_snapshot(spark, table, table + "__snapshot")
     merged = setops.merge_distinct(_newest_hot_batch(spark, root), snapshot)
     return store.replace_contents(merged, table)
@@ -123,14 +123,14 @@ def sql_view(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_overwrite(spark: SparkSession, root: str, category: str = HOT_CATEGORY) -> DataFrame:
     """Replace the table with its own rows of one category, reading from a snapshot."""
-    table = _copy_of_stored(spark, root, "overwrite")
+    table = copy_of_stored(spark, root, "overwrite")
     snapshot = store.table_snapshot(spark, table, table + "__snapshot")
     return store.parquet_overwrite(snapshot.where(F.col(CATEGORY) == category), table)
 
 
 def table_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Copy the table to its snapshot location; later table writes leave the copy alone."""
-    table = _copy_of_stored(spark, root, "snapshot")
+    table = copy_of_stored(spark, root, "snapshot")
     return store.table_snapshot(spark, table, table + "__snapshot")
 
 
@@ -145,7 +145,7 @@ def restore_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     it finishes, which leaves the table holding part of a load.  The restore rewrites
     the table from the snapshot.
     """
-    table = _copy_of_stored(spark, root, "restore")
+    table = copy_of_stored(spark, root, "restore")
     snapshot_path = table + "__snapshot"
     store.table_snapshot(spark, table, snapshot_path)
     batch = _newest_hot_batch(spark, root).withColumn(
