@@ -15,8 +15,8 @@ left by the lines before it.  The assembly never moves line text to find records
    records, with the line each record starts on.  No window holds more than one
    block of one object, and finding members reads the text once.
 2. Member lines are joined to their text and assembled per record (a group per
-   record).  When few objects hold such records, only their lines are read for
-   this, by an id filter Parquet checks against row-group statistics.
+   record).  On a large scan where few objects hold such records, only their lines
+   are read for this, by an id filter Parquet checks against row-group statistics.
 3. Every other non-blank line is a record by itself, found with an anti join against
    the members: broadcast when the candidates' measured count (an upper bound on
    the members) allows, a sort-merge join on the unique (object_id, line_no) key
@@ -45,6 +45,9 @@ BROADCAST_CONF = "lander.records.broadcastSpanLines"
 # Objects with multi-line records at most for reading only their lines by id.
 PRUNE_OBJECTS = 1000
 PRUNE_CONF = "lander.records.pruneObjects"
+# Scan splits at least before pruning pays for its extra (small) job.
+PRUNE_MIN_SPLITS = 64
+PRUNE_SPLITS_CONF = "lander.records.pruneMinSplits"
 
 ID_COLUMNS = ["object_id", "bucket", "object_key"]
 
@@ -198,7 +201,7 @@ def _broadcast_limit(data: DataFrame) -> int:
     return _conf_int(data, BROADCAST_CONF, DEFAULT_BROADCAST_SPAN_LINES)
 
 
-def spread(df: DataFrame, keys: list) -> DataFrame:
+def spread(df: DataFrame, keys: list, splits: int | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than cores.
 
     Large tables already arrive in many splits and are left alone; a small table in
@@ -206,7 +209,7 @@ def spread(df: DataFrame, keys: list) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     cores = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (splits if splits is not None else df.rdd.getNumPartitions()) >= cores:
         return df
     return df.repartition(cores, *keys)
 
@@ -229,7 +232,8 @@ def landing_records(lines: DataFrame) -> DataFrame:
     upper bound on the members, allows.
     """
     block_lines = _conf_int(lines, BLOCK_CONF, BLOCK_LINES)
-    data = spread(data_lines(lines), ["object_id", F.floor(F.col("line_no") / block_lines)])
+    splits = lines.rdd.getNumPartitions()
+    data = spread(data_lines(lines), ["object_id", F.floor(F.col("line_no") / block_lines)], splits)
     single = data.where(F.col("text") != "")
     candidates, seen = materialize(
         state_candidates(data, block_lines),
@@ -243,7 +247,8 @@ def landing_records(lines: DataFrame) -> DataFrame:
     # Members are a subset of the candidates, so the candidates' count bounds them.
     members_side = _bounded(continuation_lines(candidates), seen["rows"], _broadcast_limit(data))
     source = data
-    if seen.get("objects", 0) <= _conf_int(data, PRUNE_CONF, PRUNE_OBJECTS):
+    large = splits >= _conf_int(data, PRUNE_SPLITS_CONF, PRUNE_MIN_SPLITS)
+    if large and seen.get("objects", 0) <= _conf_int(data, PRUNE_CONF, PRUNE_OBJECTS):
         # Few objects hold multi-line records: read only their lines for the assembly,
         # a filter Parquet can check against row-group statistics.
         ids = [r[0] for r in candidates.where(F.col("o")).select("object_id").distinct().collect()]
