@@ -1,0 +1 @@
+"""Column expressions over keys, CSV text and field types."""

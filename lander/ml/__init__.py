@@ -1,0 +1 @@
+"""Learning jobs: language category from content, artist identity resolution."""

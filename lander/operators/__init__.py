@@ -1,0 +1 @@
+"""DataFrame operators: columns, set operations, audits, landing checks, notifications."""

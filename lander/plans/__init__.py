@@ -1,0 +1 @@
+"""The table store and the load jobs built on it."""

@@ -1,0 +1 @@
+"""Readers: project tables, files, notification records and CSV records from lines."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed files and delivered messages."""
