@@ -231,3 +231,17 @@ LATEST_LOAD_ROWS_SQL = (
     "FROM stored_artists GROUP BY language_category) m "
     "ON s.language_category = m.language_category AND s.ingest_datetime = m.t"
 )
+CURRENT_ARTIST_ROWS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM ("
+    " SELECT artist_name, popularity, followers, artist_link, genres, top_track, top_track_album,"
+    " top_track_popularity, top_track_release_date, top_track_duration_ms, top_track_explicit,"
+    " top_track_album_link, top_track_link, language_category, ingest_datetime,"
+    " COUNT(DISTINCT ingest_datetime) OVER (PARTITION BY language_category, artist_link) AS loads,"
+    " ROW_NUMBER() OVER (PARTITION BY language_category, artist_link ORDER BY ingest_datetime DESC,"
+    " artist_name NULLS FIRST, popularity NULLS FIRST, followers NULLS FIRST, artist_link NULLS FIRST,"
+    " genres NULLS FIRST, top_track NULLS FIRST, top_track_album NULLS FIRST,"
+    " top_track_popularity NULLS FIRST, top_track_release_date NULLS FIRST,"
+    " top_track_duration_ms NULLS FIRST, top_track_explicit NULLS FIRST,"
+    " top_track_album_link NULLS FIRST, top_track_link NULLS FIRST) AS rn"
+    " FROM stored_artists WHERE artist_link IS NOT NULL) WHERE rn = 1"
+)

@@ -24,6 +24,7 @@ CASES = [
     (table.rows_per_load, table.LOAD_AUDIT_SQL),
     (table.duplicate_stored_rows, table.DUPLICATE_ROWS_SQL),
     (table.latest_load_rows, table.LATEST_LOAD_ROWS_SQL),
+    (table.latest_artist_state, table.CURRENT_ARTIST_ROWS_SQL),
     (table.parquet_overwrite, table.KOREAN_ROWS_SQL),
     (table.table_snapshot, table.STORED_ROWS_SQL),
     (table.restore_from_snapshot, table.STORED_ROWS_SQL),
