@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lander.jobs.scans import NOTIFICATION_RECORDS_CTE
 from lander.operators import notices as nops
 from lander.sources import tables
 from lander.sources.notifications import first_record_fields, notification_records
@@ -58,3 +59,13 @@ def key_encoding_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def unusable_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages the handler cannot turn into a load, with the reason."""
     return nops.unusable_messages(tables.notification_messages(spark, root))
+
+
+# Reference SQL (DuckDB dialect), over views named like the tables.
+IGNORED_RECORDS_SQL = NOTIFICATION_RECORDS_CTE + (
+    "SELECT message_id, record_index,"
+    " json_extract_string(r, '$.s3.bucket.name') AS bucket,"
+    " json_extract_string(r, '$.s3.object.key') AS object_key,"
+    " json_extract_string(r, '$.s3.object.sequencer') AS sequencer,"
+    " received_at FROM recs WHERE record_index >= 1"
+)

@@ -74,3 +74,28 @@ def row_count(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect), over views named like the tables.
 LINE_COUNT_SQL = "SELECT COUNT(*) AS n FROM landing_lines"
+
+# Every record of every message whose body is valid JSON with a Records array.
+NOTIFICATION_RECORDS_CTE = (
+    "WITH docs AS ("
+    " SELECT message_id, received_at, json_extract(body, '$.Records') AS recs"
+    " FROM notification_messages"
+    " WHERE json_valid(body) AND json_type(json_extract(body, '$.Records')) = 'ARRAY'"
+    "), idx AS ("
+    " SELECT message_id, received_at, recs, UNNEST(range(CAST(json_array_length(recs) AS BIGINT))) AS i"
+    " FROM docs"
+    "), recs AS ("
+    " SELECT message_id, received_at, CAST(i AS INTEGER) AS record_index,"
+    " json_extract(recs, '$[' || i || ']') AS r FROM idx"
+    ") "
+)
+NOTIFICATION_RECORDS_SQL = NOTIFICATION_RECORDS_CTE + (
+    "SELECT message_id, record_index,"
+    " json_extract_string(r, '$.s3.bucket.name') AS bucket,"
+    " json_extract_string(r, '$.s3.object.key') AS object_key,"
+    " TRY_CAST(json_extract(r, '$.s3.object.size') AS BIGINT) AS object_size,"
+    " json_extract_string(r, '$.s3.object.sequencer') AS sequencer,"
+    " json_extract_string(r, '$.eventName') AS event_name,"
+    " TRY_CAST(json_extract_string(r, '$.eventTime') AS TIMESTAMPTZ) AS event_time"
+    " FROM recs"
+)

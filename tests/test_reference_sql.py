@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import model as M
-from lander.jobs import objects, scans, table
+from lander.jobs import notices, objects, scans, table
 
 CASES = [
     (scans.row_count, scans.LINE_COUNT_SQL),
@@ -28,6 +28,8 @@ CASES = [
     (table.parquet_overwrite, table.KOREAN_ROWS_SQL),
     (table.table_snapshot, table.STORED_ROWS_SQL),
     (table.restore_from_snapshot, table.STORED_ROWS_SQL),
+    (scans.notification_scan, scans.NOTIFICATION_RECORDS_SQL),
+    (notices.ignored_records, notices.IGNORED_RECORDS_SQL),
     (objects.add_literal, objects.TAGGED_OBJECTS_SQL),
     (objects.stamp_ingest_time, objects.STAMPED_OBJECTS_SQL),
     (objects.key_category, objects.KEY_CATEGORIES_SQL),
