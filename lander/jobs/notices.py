@@ -69,3 +69,59 @@ IGNORED_RECORDS_SQL = NOTIFICATION_RECORDS_CTE + (
     " json_extract_string(r, '$.s3.object.sequencer') AS sequencer,"
     " received_at FROM recs WHERE record_index >= 1"
 )
+
+# Records with the fields the matching jobs use; the key URL-decoded ('+' is a space).
+_NAMED_RECORDS = NOTIFICATION_RECORDS_CTE + (
+    ", named AS (SELECT message_id, received_at, record_index,"
+    " json_extract_string(r, '$.s3.bucket.name') AS bucket,"
+    " json_extract_string(r, '$.s3.object.key') AS raw_key,"
+    " url_decode(replace(json_extract_string(r, '$.s3.object.key'), '+', ' ')) AS decoded_key,"
+    " json_extract_string(r, '$.s3.object.sequencer') AS sequencer,"
+    " json_extract_string(r, '$.eventName') AS event_name,"
+    " TRY_CAST(json_extract_string(r, '$.eventTime') AS TIMESTAMPTZ) AS event_time"
+    " FROM recs) "
+)
+FIRST_RECORD_FIELDS_SQL = (
+    "SELECT message_id,"
+    " CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].s3.bucket.name') END AS bucket,"
+    " CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[0].s3.object.key') END AS object_key"
+    " FROM notification_messages"
+)
+SECOND_RECORD_FIELDS_SQL = (
+    "SELECT message_id,"
+    " CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[1].s3.bucket.name') END AS bucket,"
+    " CASE WHEN json_valid(body) THEN json_extract_string(body, '$.Records[1].s3.object.key') END AS object_key"
+    " FROM notification_messages"
+)
+EVENT_DELIVERIES_SQL = _NAMED_RECORDS + (
+    "SELECT bucket, decoded_key, sequencer, event_name, COUNT(*) AS deliveries,"
+    " MIN(received_at) AS first_received, MAX(received_at) AS last_received,"
+    " arg_min(message_id, (received_at, message_id)) AS first_message_id"
+    " FROM named GROUP BY bucket, decoded_key, sequencer, event_name"
+)
+UNMATCHED_RECORDS_SQL = _NAMED_RECORDS + (
+    "SELECT message_id, record_index, bucket, decoded_key, sequencer, event_name FROM named n"
+    " WHERE NOT EXISTS (SELECT 1 FROM landing_objects o WHERE o.bucket = n.bucket"
+    " AND o.object_key = n.decoded_key AND o.sequencer = n.sequencer)"
+)
+UNNAMED_OBJECTS_SQL = _NAMED_RECORDS + (
+    "SELECT * FROM landing_objects o WHERE NOT EXISTS (SELECT 1 FROM named n"
+    " WHERE o.bucket = n.bucket AND o.object_key = n.decoded_key AND o.sequencer = n.sequencer)"
+)
+NAMED_TWICE_SQL = _NAMED_RECORDS + (
+    "SELECT o.object_id, o.bucket, o.object_key, COUNT(*) AS times_named"
+    " FROM named n JOIN landing_objects o ON o.bucket = n.bucket"
+    " AND o.object_key = n.decoded_key AND o.sequencer = n.sequencer"
+    " GROUP BY o.object_id, o.bucket, o.object_key HAVING COUNT(*) >= 2"
+)
+ENCODING_MISMATCH_SQL = _NAMED_RECORDS + (
+    "SELECT message_id, record_index, raw_key, split_part(raw_key, '_', 1) AS raw_category,"
+    " split_part(decoded_key, '_', 1) AS decoded_category FROM named"
+    " WHERE raw_key IS NOT NULL AND split_part(raw_key, '_', 1) <> split_part(decoded_key, '_', 1)"
+)
+DAILY_DELAY_SQL = _NAMED_RECORDS + (
+    "SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, COUNT(*) AS records,"
+    " COUNT(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_time)) / 1e6 > 3600) AS late,"
+    " MAX((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS max_delay_s"
+    " FROM named WHERE event_time IS NOT NULL GROUP BY 1"
+)

@@ -30,6 +30,14 @@ CASES = [
     (table.restore_from_snapshot, table.STORED_ROWS_SQL),
     (scans.notification_scan, scans.NOTIFICATION_RECORDS_SQL),
     (notices.ignored_records, notices.IGNORED_RECORDS_SQL),
+    (notices.json_extract, notices.FIRST_RECORD_FIELDS_SQL),
+    (notices.nested_access, notices.SECOND_RECORD_FIELDS_SQL),
+    (notices.dedupe_notifications, notices.EVENT_DELIVERIES_SQL),
+    (notices.orphan_notifications, notices.UNMATCHED_RECORDS_SQL),
+    (notices.unnotified_objects, notices.UNNAMED_OBJECTS_SQL),
+    (notices.reloaded_objects, notices.NAMED_TWICE_SQL),
+    (notices.key_encoding_mismatch, notices.ENCODING_MISMATCH_SQL),
+    (notices.notification_delay_daily, notices.DAILY_DELAY_SQL),
     (objects.add_literal, objects.TAGGED_OBJECTS_SQL),
     (objects.stamp_ingest_time, objects.STAMPED_OBJECTS_SQL),
     (objects.key_category, objects.KEY_CATEGORIES_SQL),
