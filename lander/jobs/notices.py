@@ -125,3 +125,14 @@ DAILY_DELAY_SQL = _NAMED_RECORDS + (
     " MAX((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS max_delay_s"
     " FROM named WHERE event_time IS NOT NULL GROUP BY 1"
 )
+LOAD_ARGUMENTS_SQL = NOTIFICATION_RECORDS_CTE + (
+    "SELECT message_id, received_at,"
+    " json_extract_string(recs, '$[0].s3.bucket.name') AS bucket_name,"
+    " json_extract_string(recs, '$[0].s3.object.key') AS object_key,"
+    " TRY_CAST(json_extract(recs, '$[0].s3.object.size') AS BIGINT) AS object_size,"
+    " json_extract_string(recs, '$[0].s3.object.sequencer') AS sequencer,"
+    " json_extract_string(recs, '$[0].eventName') AS event_name,"
+    " TRY_CAST(json_extract_string(recs, '$[0].eventTime') AS TIMESTAMPTZ) AS event_time,"
+    " CAST(json_array_length(recs) AS INTEGER) AS record_count"
+    " FROM docs WHERE json_array_length(recs) > 0"
+)

@@ -11,6 +11,7 @@ from lander.functions.keys import key_category as category_of
 from lander.functions.keys import object_uri as uri_of
 from lander.operators import columns as cols
 from lander.operators import landing as lops
+from lander.schemas import ARTIST_HEADER
 from lander.sources import tables
 
 # The load time pinned by default when stamping landed objects.
@@ -81,3 +82,18 @@ INVENTORY_SQL = (
     "COUNT(*) AS versions, SUM(size_bytes) AS bytes, COUNT(*) FILTER (WHERE size_bytes = 0) AS empty_versions, "
     "MAX(last_modified) AS last_landed FROM landing_objects GROUP BY 1, 2"
 )
+HEADER_CHECK_SQL = (
+    "WITH firsts AS ("
+    " SELECT object_id,"
+    " MAX(CASE WHEN line_no = 0 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\ufeff', '') END) AS header,"
+    " COUNT(*) FILTER (WHERE line_no >= 1 AND regexp_replace(line, '\\r$', '') <> '') AS data_lines"
+    " FROM landing_lines GROUP BY object_id)"
+    " SELECT o.object_id, o.bucket, o.object_key,"
+    " COALESCE(f.header = '" + ARTIST_HEADER + "', false) AS header_ok,"
+    " CAST(CASE WHEN f.header IS NULL OR f.header = '' THEN 0 ELSE"
+    " length(regexp_replace(f.header, '(^|,)\"([^\"]|\"\")*(\"|$)', '\\1', 'g'))"
+    " - length(replace(regexp_replace(f.header, '(^|,)\"([^\"]|\"\")*(\"|$)', '\\1', 'g'), ',', '')) + 1"
+    " END AS INTEGER) AS header_fields,"
+    " COALESCE(f.data_lines, 0) AS data_lines"
+    " FROM landing_objects o LEFT JOIN firsts f ON o.object_id = f.object_id"
+)

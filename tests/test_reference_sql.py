@@ -38,6 +38,8 @@ CASES = [
     (notices.reloaded_objects, notices.NAMED_TWICE_SQL),
     (notices.key_encoding_mismatch, notices.ENCODING_MISMATCH_SQL),
     (notices.notification_delay_daily, notices.DAILY_DELAY_SQL),
+    (notices.handle_object_created, notices.LOAD_ARGUMENTS_SQL),
+    (objects.header_check, objects.HEADER_CHECK_SQL),
     (objects.add_literal, objects.TAGGED_OBJECTS_SQL),
     (objects.stamp_ingest_time, objects.STAMPED_OBJECTS_SQL),
     (objects.key_category, objects.KEY_CATEGORIES_SQL),
