@@ -16,9 +16,14 @@ from lander.schemas import NOTIFICATION_BODY_SCHEMA
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as a struct with a ``Records`` array; null when it is not valid JSON."""
+    """The body as a struct with a ``Records`` array; null when it is not valid JSON.
+
+    The JSON reader stops after the first complete value, so text after the closing
+    brace is rejected here: a valid object body ends with ``}`` and whitespace.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, NOTIFICATION_BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(c, NOTIFICATION_BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(c.rlike(r"\}\s*\z"), parsed)
 
 
 def event_time(text: Column) -> Column:

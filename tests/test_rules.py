@@ -125,3 +125,21 @@ def test_ordinals_are_dense_and_unique(spark):
     df = spark.range(0, 500, 1, 6).selectExpr("id % 17 as k", "id")
     got = sorted(r.ordinal for r in with_ordinal(df, ["k", "id"]).collect())
     assert got == list(range(500))
+
+
+def test_notification_bodies(spark):
+    from lander.sources.notifications import notification_records
+
+    # Made-up notification bodies: valid, pretty-printed, trailing text, truncated, empty.
+    rec = '{"s3": {"bucket": {"name": "b"}, "object": {"key": "k_1.csv", "size": 5}}}'
+    bodies = [
+        '{"Records": [%s]}' % rec,
+        '{\n  "Records": [\n    %s\n  ]\n}\n' % rec,
+        '{"Records": [%s]} trailing' % rec,
+        '{"Records": [%s' % rec,
+        "",
+        '{"Records": []}',
+    ]
+    df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "message_id bigint, received_at timestamp, body string")
+    got = sorted((r.message_id, r.bucket, r.object_size) for r in notification_records(df).collect())
+    assert got == [(0, "b", 5), (1, "b", 5)]
