@@ -143,3 +143,13 @@ def test_notification_bodies(spark):
     df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "message_id bigint, received_at timestamp, body string")
     got = sorted((r.message_id, r.bucket, r.object_size) for r in notification_records(df).collect())
     assert got == [(0, "b", 5), (1, "b", 5)]
+
+
+def test_unusable_message_reasons(spark):
+    from lander.operators.notices import unusable_messages
+
+    # Made-up message bodies, one per reason.
+    bodies = ['{"Records": [{}]}', "[1, 2]", '{"Service": "x"}', '{"Records": []}', "{oops", "", '{"Records": []} x']
+    df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "message_id bigint, received_at timestamp, body string")
+    got = sorted((r.message_id, r.reason) for r in unusable_messages(df).collect())
+    assert got == [(1, "no_records"), (2, "no_records"), (3, "empty_records"), (4, "invalid_json"), (5, "invalid_json"), (6, "invalid_json")]
