@@ -81,16 +81,20 @@ def _add(df: DataFrame, **columns: Column) -> DataFrame:
     return df.withColumns(columns)
 
 
-def _window_hashes(words: Column) -> Column:
-    """One 64-bit hash per run of eight words, from hashes of runs of one, two and four."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+def _with_runs(measured: DataFrame) -> DataFrame:
+    """Add ``_runs``: one 64-bit hash per run of eight words of ``_words``.
+
+    They come from hashes of runs of one, two and four words.  Each step is a column of
+    its own, as a nested expression would work out the steps below it again and again.
+    """
+    out = _add(measured, _runs=F.transform("_words", lambda w: F.xxhash64(w)))
     step = 1
     while step < WINDOW:
-        hashes = F.zip_with(
-            hashes, F.slice(hashes, F.lit(step + 1), F.size(hashes)), lambda a, b: F.xxhash64(a, b)
-        )
+        later = F.slice("_runs", F.lit(step + 1), F.size("_runs"))
+        out = _add(out, _runs=F.zip_with("_runs", later, lambda a, b: F.xxhash64(a, b)))
         step *= 2
-    return F.slice(hashes, F.lit(1), F.greatest(F.size(words) - F.lit(WINDOW - 1), F.lit(0)))
+    whole = F.greatest(F.size("_words") - F.lit(WINDOW - 1), F.lit(0))
+    return _add(out, _runs=F.slice("_runs", F.lit(1), whole))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -114,8 +118,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         n_lines=F.size("_lines").cast("long"),
         n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         n_stop_words=F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
-        _runs=_window_hashes(F.col("_words")),
     )
+    out = _with_runs(out)
     repeated = F.size(F.array_distinct("_runs")) < F.size("_runs")
     out = _add(
         out,
