@@ -66,8 +66,9 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams, total = NGrams(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.text:
-                total += np.bincount((grams.of(text) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+            for start in range(0, len(batch), 500):
+                some = np.concatenate([grams.of(text) for text in batch.text[start : start + 500]])
+                total += np.bincount((some % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield pd.DataFrame({"part": range(BUCKETS // PART), "counts": [p.tobytes() for p in np.split(total, BUCKETS // PART)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -169,6 +169,12 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def passing(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that are kept, as they are."""
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text).alias("text"))
+    return judge(whole).where("kept").select("_doc.*")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document of the ``documents`` table."""
     return judge(read_table(spark, root, "documents")).select(
