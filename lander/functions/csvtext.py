@@ -21,6 +21,9 @@ RFC4180_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
+# The parser holds room for this many fields; its own default fails wider records.
+DEFAULT_FIELDS = 20_480
+WIDEST_RECORD = 1 << 23
 
 
 def split_fields(text: Column, names: list[str]) -> Column:
@@ -29,7 +32,11 @@ def split_fields(text: Column, names: list[str]) -> Column:
     Missing fields and empty fields are null; fields past ``len(names)`` are dropped.
     """
     ddl = ", ".join(f"`{n}` string" for n in names)
-    return F.from_csv(text, ddl, RFC4180_OPTIONS)
+    wide = RFC4180_OPTIONS | {"maxColumns": str(WIDEST_RECORD)}
+    # Only a long record can be wide, so the parser with more room is made when one comes.
+    return F.when(F.length(text) >= DEFAULT_FIELDS - 1, F.from_csv(text, ddl, wide)).otherwise(
+        F.from_csv(text, ddl, RFC4180_OPTIONS)
+    )
 
 
 def field_count(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lander.ml import category, identity
 from lander.sources import tables
-from lander.sources.landing import artist_file_ids, landing_records, typed_rows
+from lander.sources.landing import landing_records, ranked_artist_records, typed_rows
 
 
 def category_from_content(spark: SparkSession, root: str) -> DataFrame:
@@ -19,10 +19,8 @@ def category_from_content(spark: SparkSession, root: str) -> DataFrame:
 def artist_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Group stored and landed rows that denote the same artist.
 
-    Landed rows come from artist files only (objects whose header is the artist
-    header); other files bound by position carry no artist names.
+    Landed rows come from artist files, with or without the rank column; other files
+    carry no artist names.
     """
-    lines = tables.landing_lines(spark, root)
-    artist = lines.join(artist_file_ids(lines), "object_id", "left_semi")
-    typed = typed_rows(landing_records(artist))
+    typed = typed_rows(ranked_artist_records(tables.landing_lines(spark, root)))
     return identity.resolve_artists(tables.stored_artists(spark, root), typed)

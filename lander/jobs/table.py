@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,16 +135,10 @@ def table_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return store.table_snapshot(spark, table, table + "__snapshot")
 
 
-class _FailedLoad(RuntimeError):
-    pass
-
-
 def restore_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot, start a load that fails after writing part of its rows, then restore.
+    """Snapshot, run a load whose second part fails in Spark, then restore what it left.
 
-    The failure is real: the batch's rows are appended, then the job raises before
-    it finishes, which leaves the table holding part of a load.  The restore rewrites
-    the table from the snapshot.
+    The table then holds the load's first part and its mark; the restore acts on the mark.
     """
     table = copy_of_stored(spark, root, "restore")
     snapshot_path = table + "__snapshot"
@@ -151,12 +146,12 @@ def restore_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     batch = _newest_hot_batch(spark, root).withColumn(
         LOAD_TIME, F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     )
+    broken = batch.withColumn("artist_name", F.raise_error(F.lit("unreadable input")).cast("string"))
     try:
-        store.append_or_create(batch, table)
-        raise _FailedLoad("load stopped after writing its rows")
-    except _FailedLoad:
+        store.load_parts([batch, broken], table)
+    except SparkRuntimeException:
         pass
-    return store.restore_from_snapshot(spark, table, snapshot_path)
+    return store.restore_if_interrupted(spark, table, snapshot_path)
 
 
 def inspect_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -5,14 +5,10 @@ Unicode, other case) or re-linked (a new profile link under the same name).  Row
 are linked through two kinds of evidence:
 
 * the same artist id, taken from the profile link;
-* the same normalised name within the same normalised category, when that name
-  is not generic: names seen with more than ``max_links_per_name`` distinct links
-  (``Lantern``, ``Glass``) identify nobody and are not used.
-
-Artists are the connected components of that graph, found by iterative min-label
-propagation with joins and aggregates.  Each round is written to the work folder
-(cutting lineage) and stops when no label changes; the number of rounds is the
-graph's diameter, not the data size.  Names are normalised with a vectorised
+* the same normalised name together with the same top track or album link.  A name
+  alone is no evidence, as unrelated artists share generic names.
+
+Artists are the connected components of that graph.  Names are normalised with a vectorised
 pandas UDF (Unicode NFKC and case folding), the only step Spark has no built-in
 for.
 """
@@ -26,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lander.functions.keys import key_category
+from lander.ml.components import components
 from lander.schemas import CATEGORY
 from lander.session import materialize
 
@@ -60,65 +57,46 @@ def category_key(cat: Column) -> Column:
 
 
 def observations(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Distinct (name, link, category) seen, with stored and landed row counts.
+    """Distinct (name, link, category, track link, album link) with stored and landed row counts.
 
     ``landed`` is typed landed rows (with object_key); duplicates combine map-side.
     """
-    s = stored.select("artist_name", "artist_link", F.col(CATEGORY), F.lit(1).alias("s"), F.lit(0).alias("l"))
-    l_ = landed.select(
-        "artist_name", "artist_link", key_category(F.col("object_key")).alias(CATEGORY), F.lit(0).alias("s"), F.lit(1).alias("l")
-    )
-    return s.unionByName(l_).groupBy("artist_name", "artist_link", CATEGORY).agg(
-        F.sum("s").alias("stored_rows"), F.sum("l").alias("landed_rows")
-    )
+    seen = ["artist_name", "artist_link", "top_track_link", "top_track_album_link"]
+    s = stored.select(*seen, CATEGORY, F.lit(1).alias("s"), F.lit(0).alias("l"))
+    l_ = landed.select(*seen, key_category(F.col("object_key")).alias(CATEGORY), F.lit(0).alias("s"), F.lit(1).alias("l"))
+    return s.unionByName(l_).groupBy(*seen, CATEGORY).agg(F.sum("s").alias("stored_rows"), F.sum("l").alias("landed_rows"))
 
 
-def connected_labels(edges: DataFrame) -> DataFrame:
-    """Component label (least node id) of every node of an undirected edge list (a, b)."""
-    both, _ = materialize(
-        edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
-        "component-edges",
-    )
-    labels, _ = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"), "components")
-    while True:
-        spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nb"))
-        nxt = labels.join(spread.withColumnRenamed("a", "node"), "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("nb"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nb"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        labels_next, seen = materialize(nxt, "components", F.count_if(F.col("changed")).alias("changed"))
-        labels = labels_next.drop("changed")
-        if not seen.get("changed"):
-            return labels
+def _named(kind: str, *parts: str) -> Column:
+    """A node of the evidence graph; null when any part is missing."""
+    return F.concat(F.lit(kind), *[x for p in parts for x in (F.lit("|"), F.nullif(F.trim(p), F.lit("")))])
+
 
+def resolve_artists(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per distinct (name, link, category) observed, with its artist_id.
 
-def resolve_artists(stored: DataFrame, landed: DataFrame, max_links_per_name: int = 2) -> DataFrame:
-    """One row per distinct (name, link, category) observed, with its artist_id."""
+    A row without a profile link stands for its name within its category.
+    """
     obs, _ = materialize(
-        observations(stored, landed).select(
-            "*",
-            name_normaliser()(F.col("artist_name")).alias("name_key"),
-            link_id(F.col("artist_link")).alias("link_key"),
-            category_key(F.col(CATEGORY)).alias("cat_key"),
-        ),
+        observations(stored, landed)
+        .withColumns(
+            {
+                "name_key": name_normaliser()(F.col("artist_name")),
+                "link_key": link_id(F.col("artist_link")),
+                "cat_key": category_key(F.col(CATEGORY)),
+            }
+        )
+        .withColumn("node", F.coalesce(_named("l", "link_key"), _named("n", "cat_key", "name_key"), _named("n", "name_key"))),
         "artist-observations",
     )
-    name_node = F.when(F.col("name_key").isNotNull() & (F.col("name_key") != ""), F.concat(F.lit("n:"), F.col("cat_key"), F.lit("|"), F.col("name_key")))
-    link_node = F.when(F.col("link_key").isNotNull(), F.concat(F.lit("l:"), F.col("link_key")))
-    nodes = obs.select(name_node.alias("name_node"), link_node.alias("link_node"), "*")
-    specific = nodes.groupBy("name_node").agg(F.count_distinct("link_node").alias("links")).where(
-        F.col("name_node").isNotNull() & (F.col("links") <= max_links_per_name)
-    ).select("name_node", F.lit(True).alias("specific"))
-    keyed = nodes.join(specific, "name_node", "left").select(
-        "*",
-        F.coalesce(F.when(F.col("specific"), F.col("name_node")), F.col("link_node")).alias("a"),
-        F.coalesce(F.col("link_node"), F.when(F.col("specific"), F.col("name_node"))).alias("b"),
+    evidence = F.explode(F.array(_named("t", "name_key", "top_track_link"), _named("a", "name_key", "top_track_album_link")))
+    edges = obs.select(F.col("node").alias("a"), evidence.alias("b")).where("a is not null and b is not null")
+    labels = components(edges).withColumnRenamed("component", "label")
+    counted = obs.groupBy("artist_name", "artist_link", CATEGORY, "node").agg(
+        F.sum("stored_rows").alias("stored_rows"), F.sum("landed_rows").alias("landed_rows")
     )
-    edges = keyed.where(F.col("a").isNotNull()).select("a", "b")
-    labels = connected_labels(edges)
-    return keyed.join(labels.withColumnRenamed("node", "a"), "a", "left").select(
-        F.coalesce(F.col("label"), F.concat(F.lit("r:"), F.xxhash64("artist_name", "artist_link", CATEGORY).cast("string"))).alias("artist_id"),
+    return counted.join(labels, "node", "left").select(
+        F.coalesce("label", "node", F.concat(F.lit("r:"), F.xxhash64("artist_name", "artist_link", CATEGORY).cast("string"))).alias("artist_id"),
         "artist_name",
         "artist_link",
         CATEGORY,

@@ -7,6 +7,9 @@ Plain Parquet has no multi-file transaction, so the rules are:
 * Replacing contents never reads from the path being replaced: the source is read
   from a snapshot or another table, written to a staging folder beside the table,
   and swapped in with renames, so a failed write leaves the old contents in place.
+  If the swap itself stops half-way, the next read or write puts the old contents back.
+* A load of several parts leaves a mark in the table's folder until its last part is in,
+  so a load that failed between parts is found and undone from the snapshot.
 * A batch whose columns differ from the table's is rejected before anything is
   written.
 
@@ -23,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lander.session import made_here
 
 COMPRESSION = "snappy"
+RETIRED = ".__retired-"
+LOADING = "_LOADING"
 
 
 class SchemaMismatch(ValueError):
@@ -41,8 +46,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def recover(spark: SparkSession, path: str) -> None:
+    """Put the old contents back if a replace stopped after moving them aside."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) or jpath.getParent() is None or not fs.exists(jpath.getParent()):
+        return
+    aside = [s for s in fs.listStatus(jpath.getParent()) if s.getPath().getName().startswith(f"{jpath.getName()}{RETIRED}")]
+    if aside and not fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), jpath):
+        raise OSError(f"could not put the contents of {path} back")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when the path is missing or holds no data."""
+    recover(spark, path)
     if not path_exists(spark, path):
         return None
     try:
@@ -93,6 +109,7 @@ def table_snapshot(spark: SparkSession, path: str, snapshot_path: str) -> DataFr
     """
     if _same_path(spark, path, snapshot_path):
         raise ValueError("a snapshot must not be the table itself")
+    recover(spark, path)
     spark.read.parquet(path).write.mode("overwrite").parquet(snapshot_path, compression=COMPRESSION)
     return spark.read.parquet(snapshot_path)
 
@@ -123,11 +140,12 @@ def replace_contents(df: DataFrame, path: str) -> DataFrame:
     folder renamed into place, and the old folder removed.
     """
     spark = df.sparkSession
+    recover(spark, path)
     if path_exists(spark, path) and reads_from(df, path):
         raise ValueError("the result reads the table it replaces; read from a snapshot")
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.__staging-{tag}"
-    retired = f"{path.rstrip('/')}.__retired-{tag}"
+    retired = f"{path.rstrip('/')}{RETIRED}{tag}"
     df.write.mode("errorifexists").parquet(staging, compression=COMPRESSION)
     fs, jtable = _fs(spark, path)
     _, jstaging = _fs(spark, staging)
@@ -152,3 +170,23 @@ def parquet_overwrite(df: DataFrame, path: str) -> DataFrame:
 def restore_from_snapshot(spark: SparkSession, path: str, snapshot_path: str) -> DataFrame:
     """Rewrite the table from its snapshot (never from itself) and read it back."""
     return replace_contents(spark.read.parquet(snapshot_path), path)
+
+
+def load_parts(parts: list[DataFrame], path: str) -> DataFrame:
+    """Append several batches as one load; a failure leaves the table marked as half loaded."""
+    spark = parts[0].sparkSession
+    mark = f"{path.rstrip('/')}/{LOADING}"
+    fs, jmark = _fs(spark, mark)
+    fs.create(jmark, False).close()
+    for part in parts:
+        append_or_create(part, path)
+    fs.delete(jmark, False)
+    return spark.read.parquet(path)
+
+
+def restore_if_interrupted(spark: SparkSession, path: str, snapshot_path: str) -> DataFrame:
+    """The table, restored from its snapshot if a load of several parts didn't finish."""
+    recover(spark, path)
+    if path_exists(spark, f"{path.rstrip('/')}/{LOADING}"):
+        return restore_from_snapshot(spark, path, snapshot_path)
+    return spark.read.parquet(path)

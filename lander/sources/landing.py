@@ -3,24 +3,16 @@
 ``landing_lines`` holds one row per physical line of every landed object.  Most
 records are one line, but RFC 4180 lets a quoted field hold a line break, so a record
 can span lines, and whether a line continues a record depends on the parser state
-left by the lines before it.  The assembly never moves line text to find records:
-
-1. Two regular expressions give each line two flags: does it end inside a quoted
-   field when read from a record start, and when read from inside one.  Window
-   functions over those flags alone, per block of lines of an object, give each
-   line's state for both states the block may start in; only lines that could
-   belong to a multi-line record (and each block's last line) are kept, written
-   to the work folder and counted.  That small table is chained over the blocks of
-   each object to fix every line's state and give the member lines of multi-line
-   records, with the line each record starts on.  No window holds more than one
-   block of one object, and finding members reads the text once.
-2. Member lines are joined to their text and assembled per record (a group per
-   record).  On a large scan where few objects hold such records, only their lines
-   are read for this, by an id filter Parquet checks against row-group statistics.
-3. Every other non-blank line is a record by itself, found with an anti join against
-   the members: broadcast when the candidates' measured count (an upper bound on
-   the members) allows, a sort-merge join on the unique (object_id, line_no) key
-   otherwise.
+left by the lines before it.
+
+1. One filter finds the objects with a line that opens a quoted field and leaves it open.
+   In all others every non-blank line is a record.
+2. In those objects, two regular expressions give each line two flags: does it end inside
+   a quoted field when read from a record start, and when read from inside one.  Window
+   functions over those flags alone, per block of lines of an object and then over the
+   blocks, fix every line's state and give the member lines of multi-line records.
+3. Member lines are joined to their text and assembled per record; every other line is a
+   record by itself.  Spark chooses the joins by the size of the written member table.
 
 Windows run per object version, never per key, so the re-uploads of a hot key
 spread over many tasks.
@@ -39,15 +31,6 @@ from lander.session import materialize
 # Lines per block of the two-level prefix over parser states.
 BLOCK_LINES = 1 << 16
 BLOCK_CONF = "lander.records.blockLines"
-# Candidate lines at most for broadcasting the member lines; above it the joins shuffle.
-DEFAULT_BROADCAST_SPAN_LINES = 2_000_000
-BROADCAST_CONF = "lander.records.broadcastSpanLines"
-# Objects with multi-line records at most for reading only their lines by id.
-PRUNE_OBJECTS = 1000
-PRUNE_CONF = "lander.records.pruneObjects"
-# Scan splits at least before pruning pays for its extra (small) job.
-PRUNE_MIN_SPLITS = 64
-PRUNE_SPLITS_CONF = "lander.records.pruneMinSplits"
 
 ID_COLUMNS = ["object_id", "bucket", "object_key"]
 
@@ -189,33 +172,8 @@ def continuation_lines(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _conf_int(data: DataFrame, key: str, default: int) -> int:
-    try:
-        value = data.sparkSession.conf.get(key, None)
-    except Exception:
-        value = None
-    return int(value) if value else default
-
-
-def _broadcast_limit(data: DataFrame) -> int:
-    return _conf_int(data, BROADCAST_CONF, DEFAULT_BROADCAST_SPAN_LINES)
-
-
-def spread(df: DataFrame, keys: list, splits: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer splits than cores.
-
-    Large tables already arrive in many splits and are left alone; a small table in
-    one or two row groups would otherwise parse all its lines in one task.
-    """
-    sc = df.sparkSession.sparkContext
-    cores = sc.defaultParallelism
-    if (splits if splits is not None else df.rdd.getNumPartitions()) >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def _bounded(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
+def _block_lines(data: DataFrame) -> int:
+    return int(data.sparkSession.conf.get(BLOCK_CONF, str(BLOCK_LINES)))
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
@@ -224,37 +182,23 @@ def landing_records(lines: DataFrame) -> DataFrame:
     Columns: object_id, bucket, object_key, line_no (the record's first line),
     text (lines without CR joined by newline), raw (original lines joined by newline).
 
-    One job writes and counts the candidate lines of multi-line records (a record
-    can only span lines when some line opens a quoted field); the records
-    themselves are a lazy union of single lines (an anti join) and assembled
-    multi-line records (a join and a group per record), both against the member
-    lines derived from the candidates, broadcast when the candidates' count, an
-    upper bound on the members, allows.
+    One filter finds the objects in which some line opens a quoted field without closing
+    it.  Lines of all other objects are records as they stand; only the lines of those
+    few objects go through the parser-state windows and the assembly.
     """
-    block_lines = _conf_int(lines, BLOCK_CONF, BLOCK_LINES)
-    splits = lines.rdd.getNumPartitions()
-    data = spread(data_lines(lines), ["object_id", F.floor(F.col("line_no") / block_lines)], splits)
-    single = data.where(F.col("text") != "")
-    candidates, seen = materialize(
-        state_candidates(data, block_lines),
-        "parser-state-candidates",
-        F.count_if(F.col("o")).alias("openers"),
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.when(F.col("o"), F.col("object_id"))).alias("objects"),
+    data = data_lines(lines)
+    single = data.where(F.col("text") != "").select(*ID_COLUMNS, "line_no", "text", "raw")
+    quoted, seen = materialize(
+        data.where(F.col("text").rlike(OPENS_FROM_START)).select("object_id").distinct(),
+        "objects-with-open-quotes",
+        F.count(F.lit(1)).alias("objects"),
     )
-    if seen.get("openers", 0) == 0:
-        return single.select(*ID_COLUMNS, "line_no", "text", "raw")
-    # Members are a subset of the candidates, so the candidates' count bounds them.
-    members_side = _bounded(continuation_lines(candidates), seen["rows"], _broadcast_limit(data))
-    source = data
-    large = splits >= _conf_int(data, PRUNE_SPLITS_CONF, PRUNE_MIN_SPLITS)
-    if large and seen.get("objects", 0) <= _conf_int(data, PRUNE_CONF, PRUNE_OBJECTS):
-        # Few objects hold multi-line records: read only their lines for the assembly,
-        # a filter Parquet can check against row-group statistics.
-        ids = [r[0] for r in candidates.where(F.col("o")).select("object_id").distinct().collect()]
-        source = data.where(F.col("object_id").isin(ids))
+    if not seen["objects"]:
+        return single
+    within = data.join(quoted, "object_id", "left_semi")
+    members, _ = materialize(continuation_lines(state_candidates(within, _block_lines(data))), "multi-line-members")
     assembled = (
-        source.join(members_side, ["object_id", "line_no"])
+        within.join(members, ["object_id", "line_no"])
         .groupBy("object_id", "record_start")
         .agg(
             F.first("bucket").alias("bucket"),
@@ -268,10 +212,7 @@ def landing_records(lines: DataFrame) -> DataFrame:
         F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
         F.array_join(F.transform("parts", lambda p: p["raw"]), "\n").alias("raw"),
     )
-    plain = single.join(
-        members_side.select("object_id", "line_no"), ["object_id", "line_no"], "left_anti"
-    )
-    return plain.select(*ID_COLUMNS, "line_no", "text", "raw").unionByName(multi)
+    return single.join(members, ["object_id", "line_no"], "left_anti").select(single.columns).unionByName(multi)
 
 
 def typed_rows(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -321,6 +262,16 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def ranked_artist_records(lines: DataFrame) -> DataFrame:
+    """Records of all artist files, those without the rank column given an empty one."""
+    header = F.col("header")
+    unranked = header == ARTIST_HEADER.removeprefix(",")
+    files = headers(lines).where((header == ARTIST_HEADER) | unranked).select("object_id", unranked.alias("unranked"))
+    records = landing_records(lines.join(files, "object_id", "left_semi")).join(files, "object_id")
+    text = F.when(F.col("unranked"), F.concat(F.lit(","), "text")).otherwise(F.col("text"))
+    return records.withColumn("text", text).drop("unranked")
+
+
 def artist_file_ids(lines: DataFrame) -> DataFrame:
     """Object ids whose header equals the artist header exactly."""
     return headers(lines).where(F.col("header") == ARTIST_HEADER).select("object_id")

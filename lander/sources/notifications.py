@@ -10,20 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lander.functions.keys import decode_key
 from lander.schemas import NOTIFICATION_BODY_SCHEMA
 
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_body(body: Column | str) -> Column:
-    """The body as a struct with a ``Records`` array; null when it is not valid JSON.
+    """The body as a struct with a ``Records`` array; null when it is not one JSON object.
 
-    The JSON reader stops after the first complete value, so text after the closing
-    brace is rejected here: a valid object body ends with ``}`` and whitespace.
+    The JSON reader stops after the first complete value.  Read as the only element of an
+    array, a truncated body, or one with text or another document after it, doesn't parse.
     """
     c = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(c, NOTIFICATION_BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(c.rlike(r"\}\s*\z"), parsed)
+    parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(NOTIFICATION_BODY_SCHEMA), STRICT_JSON)
+    return F.when((F.size(parsed) == 1) & c.rlike(r"^\s*\{"), F.get(parsed, 0))
 
 
 def event_time(text: Column) -> Column:

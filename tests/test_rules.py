@@ -153,3 +153,14 @@ def test_unusable_message_reasons(spark):
     df = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "message_id bigint, received_at timestamp, body string")
     got = sorted((r.message_id, r.reason) for r in unusable_messages(df).collect())
     assert got == [(1, "no_records"), (2, "no_records"), (3, "empty_records"), (4, "invalid_json"), (5, "invalid_json"), (6, "invalid_json")]
+
+
+def test_only_one_whole_json_object_is_a_body(spark):
+    from lander.sources.notifications import parse_body
+
+    good = ['{"Records": []}', ' {"Records": [{"eventName": "x"}]}\n', '{"Event": "test"}']
+    bad = ["", "{", "{'Records': []}", '{"Records": NaN}', '{"Records": []} {"Records": []}', '{"Records": []}, {}',
+           '{"Records": [{"eventName": "x"}', '{"Records": [{"s3": {}}', "[]", "1", '{"Records": []} x', None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    parsed = [r.i for r in df.where(parse_body("body").isNotNull()).collect()]
+    assert sorted(parsed) == [0, 1, 2]

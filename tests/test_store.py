@@ -73,3 +73,40 @@ def test_key_from_file_path(spark):
     paths = ["file:/landing/a%20b+c.csv", "file:/landing/in/korean_x.csv"]
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     assert [r.k for r in df.select(key_from_path(F.col("p"), root).alias("k")).collect()] == ["a b+c.csv", "in/korean_x.csv"]
+
+
+def test_replace_that_stops_half_way_loses_nothing(spark):
+    path = os.path.join(_folder(), "t")
+    store.append_or_create(spark.createDataFrame([(1,), (2,)], "n int"), path)
+    # What a process leaves that ends between moving the old contents aside and the new ones in.
+    os.rename(path, path + store.RETIRED + "abc")
+    spark.createDataFrame([(3,)], "n int").write.parquet(path + ".__staging-abc")
+    assert sorted(r.n for r in store.append_or_create(spark.createDataFrame([(4,)], "n int"), path).collect()) == [1, 2, 4]
+
+
+def test_half_loaded_table_is_found_and_restored(spark):
+    base = _folder()
+    path, snap = os.path.join(base, "t"), os.path.join(base, "snap")
+    store.append_or_create(spark.createDataFrame([(1,)], "n int"), path)
+    store.table_snapshot(spark, path, snap)
+    store.load_parts([spark.createDataFrame([(2,)], "n int")], path)
+    assert store.restore_if_interrupted(spark, path, snap).count() == 2
+    bad = spark.createDataFrame([(3,)], "n int").withColumn("n", F.raise_error(F.lit("x")).cast("int"))
+    with pytest.raises(Exception, match="x"):
+        store.load_parts([spark.createDataFrame([(3,)], "n int"), bad], path)
+    assert spark.read.parquet(path).count() == 3
+    assert [r.n for r in store.restore_if_interrupted(spark, path, snap).collect()] == [1]
+    assert store.restore_if_interrupted(spark, path, snap).count() == 1
+
+
+def test_sample_does_not_depend_on_splits(spark, root):
+    from lander.operators.inspect import sample_rows
+
+    read = lambda: sample_rows(spark.read.parquet(f"{root}/stored_artists.parquet"), 0.2, 5)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = read().collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert sorted(map(str, read().collect())) == sorted(map(str, whole)) and whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
