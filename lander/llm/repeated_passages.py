@@ -32,6 +32,7 @@ LENGTH = 50
 DIGIT = 16
 #: Longer texts are worked on in parts of so many bytes.
 PART = 1 << 22
+ROWS_AT_ONCE = 200_000
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -39,19 +40,24 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _digests(data: np.ndarray, length: int) -> np.ndarray:
-    """A digest of the ``length`` bytes from each position on, from those of half the length."""
-    wanted, done, width = None, 0, 1
+def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the ``LENGTH`` and of the ``DIGIT`` bytes from each position on.
+
+    Those of 1, 2, 4, ... bytes are each made from the ones before; ``LENGTH`` bytes are
+    put together from them.
+    """
+    strings, digits, done, width = None, None, 0, 1
     step = data.astype(np.uint64) + np.uint64(1)
-    while True:
-        if length & width:
+    while width <= LENGTH:
+        if width == DIGIT:
+            digits = step
+        if LENGTH & width:
             part = step[done:]
-            wanted = part if wanted is None else _mix(wanted[: len(part)] * np.uint64(0x9E3779B97F4A7C15) + part)
+            strings = part if strings is None else _mix(strings[: len(part)] * np.uint64(0x9E3779B97F4A7C15) + part)
             done += width
-        if 2 * width > length:
-            return wanted[: max(0, len(data) - length + 1)]
         step = _mix(step[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + step[width:])
         width *= 2
+    return strings, digits
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -69,12 +75,16 @@ def runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     for start in range(0, len(data) - LENGTH + 1, PART):
         part = data[start : start + PART + LENGTH - 1]
-        strings = _digests(part, LENGTH)
-        digits = _least(_digests(part, DIGIT), LENGTH - DIGIT + 1)
+        strings, digits = _digests(part)
+        digits = _least(digits, LENGTH - DIGIT + 1)
         first = np.append(0, np.flatnonzero(digits[1:] != digits[:-1]) + 1)
         yield strings, first, digits[first], _mix(np.add.reduceat(_mix(strings + digits), first))
 
 
+def _numbered(ids: list[int], found: list[np.ndarray], name: str) -> pd.DataFrame:
+    return pd.DataFrame({"doc_id": np.repeat(ids, [len(f) for f in found]), name: np.concatenate(found).view(np.int64)})
+
+
 def _run_rows(docs: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,25 +92,29 @@ def _run_rows(docs: DataFrame) -> DataFrame:
                 some = batch.iloc[start : start + 500]
                 found = [(i, d, r) for i, t in zip(some.doc_id, some.text) for _, _, d, r in runs(t)]
                 if found:
-                    yield pd.DataFrame({
-                        "doc_id": np.repeat([i for i, _, _ in found], [len(d) for _, d, _ in found]),
-                        "digit": np.concatenate([d for _, d, _ in found]).view(np.int64),
-                        "run": np.concatenate([r for _, _, r in found]).view(np.int64),
-                    })
+                    ids, digits, digests = zip(*found)
+                    yield _numbered(ids, digits, "digit").assign(run=np.concatenate(digests).view(np.int64))
 
     return docs.mapInPandas(deal, "doc_id long, digit long, run long")
 
 
 def _string_rows(docs: DataFrame) -> DataFrame:
-    """The distinct string digests of the runs listed in ``partial``."""
+    """The string digests of the runs listed in ``partial``."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, found, size = [], [], 0
         for batch in batches:
             for i, text, partial in zip(batch.doc_id, batch.text, batch.partial):
                 for strings, first, _, run in runs(text):
                     own = np.isin(run.view(np.int64), partial)
-                    found = np.unique(strings[np.repeat(own, np.diff(np.append(first, len(strings))))])
-                    yield pd.DataFrame({"doc_id": np.full(len(found), i), "string": found.view(np.int64)})
+                    found.append(strings[np.repeat(own, np.diff(np.append(first, len(strings))))])
+                    ids.append(i)
+                    size += len(found[-1])
+                if size >= ROWS_AT_ONCE:
+                    yield _numbered(ids, found, "string")
+                    ids, found, size = [], [], 0
+        if found:
+            yield _numbered(ids, found, "string")
 
     return docs.select("doc_id", "text", "partial").mapInPandas(deal, "doc_id long, string long")
 
