@@ -27,7 +27,7 @@ from lander.sources.tables import read_table
 
 OTHERS = ""
 BLOCK_CHARS = 100_000
-ROWS_PER_GROUP = 100_000
+ROWS_PER_GROUP = 10_000
 WEIGHTS = {"src0": 15, "src1": 10, "src2": 10, "src3": 5, OTHERS: 60}
 
 
