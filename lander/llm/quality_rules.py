@@ -149,6 +149,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(0),
         lambda total, step: total + step,
     )
+    # The row id, never negative, keeps filters on the counts above this column.  Pushed
+    # below it, they would work out each step as often as the steps after it refer to it.
+    covered = F.when(F.monotonically_increasing_id() >= 0, covered)
     out = _add(out, n_repeat_words=F.coalesce(covered, F.lit(0)).cast("long"))
     return out.drop("_words", "_lines", "_runs", "_sorted", "_starts")
 

@@ -63,3 +63,9 @@ def test_empty_table_and_native_plan(spark):
     assert empty.count() == 0
     plan = empty._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_a_filter_on_the_verdict_leaves_the_counts_as_they_are(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    steps = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(")
+    assert 0 < steps(Q.passing(docs)) <= steps(Q.judge(docs))
