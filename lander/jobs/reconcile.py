@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lander.functions.keys import key_category
 from lander.jobs.table import HOT_BUCKET, HOT_CATEGORY, HOT_KEY
+from lander.operators import history
 from lander.operators import landing as lops
 from lander.plans.loads import latest_version_id, object_lines
 from lander.schemas import CATEGORY, PAYLOAD_COLUMNS
@@ -40,3 +41,9 @@ def approx_stored_share(spark: SparkSession, root: str) -> DataFrame:
     typed = typed_rows(landing_records(tables.landing_lines(spark, root)))
     landed = typed.select(*PAYLOAD_COLUMNS, key_category(F.col("object_key")).alias(CATEGORY))
     return lops.held_share(landed, tables.stored_artists(spark, root))
+
+
+def chart_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which artists entered, left, rose or fell in each re-uploaded chart file."""
+    typed = typed_rows(landing_records(tables.landing_lines(spark, root)))
+    return history.chart_changes(typed, tables.landing_objects(spark, root))

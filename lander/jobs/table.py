@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lander.operators import history
 from lander.operators import inspect as ins
 from lander.operators import setops
 from lander.plans import store
@@ -240,3 +241,15 @@ CURRENT_ARTIST_ROWS_SQL = (
     " top_track_album_link NULLS FIRST, top_track_link NULLS FIRST) AS rn"
     " FROM stored_artists WHERE artist_link IS NOT NULL) WHERE rn = 1"
 )
+
+
+def remove_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the table with its rows less every load that repeats an earlier one."""
+    table = copy_of_stored(spark, root, "repeated-loads")
+    snapshot = store.table_snapshot(spark, table, table + "__snapshot")
+    return store.replace_contents(history.without_repeated_loads(snapshot), table)
+
+
+def artist_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which values each artist had in each category, from when until when."""
+    return history.artist_history(_stored(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lander.functions.csvtext import field_count, split_fields, strip_bom, strip_cr
+from lander.functions.csvtext import field_count, split_fields, strip_cr
 from lander.functions.keys import key_category
 from lander.operators.columns import clean_name_col
 from lander.schemas import (
@@ -53,15 +53,17 @@ def landing_inventory_by_category(objects: DataFrame) -> DataFrame:
 def header_check(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Per landed object: header matches the artist header, header fields, data lines.
 
-    One aggregate over the lines gives both the header and the data-line count.
+    Headers are read with a filter on the line number, and data lines are counted by a hash
+    aggregate over numbers, so no text is sorted.
     """
-    per_object = lines.groupBy("object_id").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("line0"),
-        F.count_if((F.col("line_no") >= 1) & (strip_cr(F.col("line")) != "")).alias("data_lines"),
+    counts = lines.groupBy("object_id").agg(
+        F.count_if((F.col("line_no") >= 1) & (strip_cr(F.col("line")) != "")).alias("data_lines")
     )
-    header = strip_bom(strip_cr(F.col("line0")))
-    checked = objects.select("object_id", "bucket", "object_key").join(
-        per_object, "object_id", "left"
+    header = F.col("header")
+    checked = (
+        objects.select("object_id", "bucket", "object_key")
+        .join(headers(lines).select("object_id", "header"), "object_id", "left")
+        .join(counts, "object_id", "left")
     )
     return checked.select(
         "object_id",
@@ -170,14 +172,12 @@ def held_share(landed: DataFrame, stored: DataFrame) -> DataFrame:
     Landed rows are pre-aggregated by value, so re-uploads of the same rows join
     once; the stored side is reduced to distinct values before the join.
     """
-    counted = row_counts_by_identity(landed).alias("l")
-    distinct_stored = stored.select(*ROW_IDENTITY).distinct().alias("s")
-    held = counted.join(distinct_stored, _null_safe_on(counted, distinct_stored, ROW_IDENTITY), "left_semi")
-    totals = counted.groupBy(CATEGORY).agg(F.sum("n").alias("total"))
-    held_n = held.groupBy(CATEGORY).agg(F.sum("n").alias("held"))
-    return totals.join(held_n, CATEGORY, "left").select(
-        F.col(CATEGORY).alias("category"),
-        (F.coalesce(F.col("held"), F.lit(0)) / F.col("total")).cast("double").alias("held_share"),
+    counted = row_counts_by_identity(landed)
+    kept = stored.select(*ROW_IDENTITY).distinct().withColumn("held", F.lit(True))
+    marked = counted.join(kept, _null_safe_on(counted, kept, ROW_IDENTITY), "left")
+    held = F.coalesce(F.sum(F.when(F.col("held"), F.col("n"))), F.lit(0))
+    return marked.groupBy(counted[CATEGORY].alias("category")).agg(
+        (held / F.sum("n")).cast("double").alias("held_share")
     )
 
 
@@ -207,14 +207,14 @@ def changed_artists(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def landed_vs_stored(typed: DataFrame, latest_ids: DataFrame, stored: DataFrame) -> DataFrame:
     """Per category: typed rows over all versions, over latest versions only, stored rows."""
     cat = key_category(F.col("object_key")).alias("category")
-    landed = typed.groupBy(cat).agg(F.count(F.lit(1)).alias("landed_rows"))
-    latest = (
-        typed.join(latest_ids, "object_id", "left_semi")
-        .groupBy(cat)
-        .agg(F.count(F.lit(1)).alias("latest_rows"))
+    per_object = typed.groupBy("object_id", cat).agg(F.count(F.lit(1)).alias("n"))
+    landed = (
+        per_object.join(latest_ids.select("object_id", F.lit(True).alias("latest")), "object_id", "left")
+        .groupBy("category")
+        .agg(F.sum("n").alias("landed_rows"), F.sum(F.when(F.col("latest"), F.col("n"))).alias("latest_rows"))
     )
     kept = stored.groupBy(F.col(CATEGORY).alias("category")).agg(F.count(F.lit(1)).alias("stored_rows"))
-    out = landed.join(latest, "category", "full").join(kept, "category", "full")
+    out = landed.join(kept, "category", "full")
     return out.select(
         "category",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("landed_rows", "latest_rows", "stored_rows")],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lander.functions.keys import key_category
 from lander.operators.columns import load_time
-from lander.operators.notices import orphan_notifications, resolve_records
+from lander.operators.notices import orphan_notifications, resolve_records, unnotified_objects
 from lander.plans.store import append_or_create, read_table
 from lander.schemas import ARTIST_COLUMNS, CATEGORY, LANDING_COLUMNS, LOAD_TIME, PAYLOAD_COLUMNS, ROW_IDENTITY
 from lander.session import materialize
@@ -62,9 +62,10 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal") -> Data
     """Adds ``name``: 0 .. n-1, one per row, without a window over the whole table.
 
     Rows are numbered within each partition, then shifted by the row counts of the
-    partitions before them (a table of one row per partition).
+    partitions before them (a table of one row per partition).  The partition numbers are
+    written first, as a second run could deal the rows differently.
     """
-    parts = df.withColumn("_part", F.spark_partition_id())
+    parts, _ = materialize(df.withColumn("_part", F.spark_partition_id()), "numbered")
     within = parts.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     )
@@ -127,13 +128,10 @@ def ingest_notified(
     to the records restores one copy of the rows per record.
     """
     records = notification_records(messages)
-    named, _ = materialize(
-        resolve_records(records, objects).select(
-            "message_id", "record_index", "object_id", key_category("object_key").alias(CATEGORY)
-        ),
-        "resolved-records",
+    named = resolve_records(records, objects).select(
+        "message_id", "record_index", "object_id", key_category("object_key").alias(CATEGORY)
     )
-    resolved, _ = materialize(with_ordinal(named, ["message_id", "record_index"], "load_no"), "load-numbers")
+    resolved = with_ordinal(named, ["message_id", "record_index"], "load_no")
     named_ids = resolved.select("object_id").distinct()
     typed = typed_rows(landing_records(lines.join(named_ids, "object_id", "left_semi")))
     rows = typed.join(resolved, "object_id")
@@ -149,43 +147,47 @@ def load_all_landed(lines: DataFrame, table_path: str, at: dt.datetime | None =
     return append_or_create(batch, table_path)
 
 
-def replay_plan(typed: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per distinct row and landed object: its count there (``c``), the step it loads
-    in and how many copies that step adds (``add``) when objects load one by one in
-    landing order, each adding only rows the table does not hold yet.
-
-    Loading object ``k`` adds each row ``max(0, c_k - max(s, c_1..c_{k-1}))`` times,
-    where ``c_j`` counts the row in object ``j`` and ``s`` in the stored table, so a
-    row ends up ``max(s, max_k c_k)`` times.  That is computed for all objects at once:
-    rows are counted per (row, object) with map-side combining, and a window per row
-    value runs over the objects holding it, never over lines.
-    """
+def replay_counts(typed: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per distinct row and landed object: its count there (``c``) and the object's ``step``."""
     # Steps in landing order: range-partitioned by landing time, then numbered, so
     # step numbers follow landing order without a window over all objects.
     by_landing = objects.select("object_id", "last_modified").repartitionByRange(
         objects.sparkSession.sparkContext.defaultParallelism, "last_modified", "object_id"
     )
     ordered = with_ordinal(by_landing, ["last_modified", "object_id"], "step")
-    counts = (
+    return (
         typed.select("object_id", *PAYLOAD_COLUMNS, key_category(F.col("object_key")).alias(CATEGORY))
         .groupBy("object_id", *ROW_IDENTITY)
         .agg(F.count(F.lit(1)).alias("c"))
         .join(ordered, "object_id")
     )
+
+
+def replay_adds(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per distinct row and step that adds copies of it: how many (``add``), when objects
+    load one by one in landing order, each adding only rows the table does not hold yet.
+
+    Loading object ``k`` adds each row ``max(0, c_k - max(s, c_1..c_{k-1}))`` times,
+    where ``c_j`` counts the row in object ``j`` and ``s`` in the stored table, so a
+    row ends up ``max(s, max_k c_k)`` times.  Only the first object with a given count of a
+    row can add copies, so rows are reduced to those before the window per row value: it
+    sees one entry per distinct count, however many objects hold a common row.
+    """
+    first = counts.groupBy(*ROW_IDENTITY, "c").agg(F.min("step").alias("step"))
     held = stored.groupBy(*ROW_IDENTITY).agg(F.count(F.lit(1)).alias("s"))
-    with_held = counts.join(held, [counts[c].eqNullSafe(held[c]) for c in ROW_IDENTITY], "left").select(
-        *[counts[c] for c in ROW_IDENTITY], "object_id", "step", "c", F.coalesce(held["s"], F.lit(0)).alias("s")
+    with_held = first.join(held, [first[c].eqNullSafe(held[c]) for c in ROW_IDENTITY], "left").select(
+        *[first[c] for c in ROW_IDENTITY], "step", "c", F.coalesce(held["s"], F.lit(0)).alias("s")
     )
     order = Window.partitionBy(*ROW_IDENTITY).orderBy("step")
     earlier = F.max("c").over(order.rowsBetween(Window.unboundedPreceding, -1))
     high = F.greatest(F.col("s"), F.coalesce(earlier, F.lit(0)))
-    return with_held.withColumn("add", F.greatest(F.col("c") - high, F.lit(0)))
+    return with_held.withColumn("add", F.col("c") - high).where(F.col("add") > 0)
 
 
 def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Rows an idempotent replay adds; step ``k`` stamps the run start plus ``k`` µs."""
     start = load_time(at)
-    adds = replay_plan(typed, objects, stored).where(F.col("add") > 0)
+    adds = replay_adds(replay_counts(typed, objects), stored)
     step_time = F.timestamp_micros(F.lit(int(start.timestamp() * 1_000_000)) + F.col("step"))
     expanded = adds.select(
         *PAYLOAD_COLUMNS, CATEGORY, step_time.alias(LOAD_TIME), F.explode(F.sequence(F.lit(1), F.col("add"))).alias("copy")
@@ -195,10 +197,10 @@ def replay_safe_rows(typed: DataFrame, objects: DataFrame, stored: DataFrame, at
 
 def replay_report(typed: DataFrame, objects: DataFrame, stored: DataFrame) -> DataFrame:
     """Per landed object with typed rows: its replay step, rows, rows added, rows skipped."""
-    plan = replay_plan(typed, objects, stored)
-    return plan.groupBy("object_id", "step").agg(
-        F.sum("c").alias("batch_rows"), F.sum("add").alias("added_rows")
-    ).select(
+    counts, _ = materialize(replay_counts(typed, objects), "replay-counts")
+    added = replay_adds(counts, stored).groupBy("step").agg(F.sum("add").alias("added"))
+    batches = counts.groupBy("object_id", "step").agg(F.sum("c").alias("batch_rows")).join(added, "step", "left")
+    return batches.withColumn("added_rows", F.coalesce("added", F.lit(0))).select(
         "object_id",
         "step",
         F.col("batch_rows").cast("long"),
@@ -223,6 +225,18 @@ def replay_safe_ingest(
     return append_or_create(adds, table_path)
 
 
+def load_missed_objects(
+    lines: DataFrame, objects: DataFrame, messages: DataFrame, table_path: str, at: dt.datetime | None = None
+) -> DataFrame:
+    """Add to the table the rows of landed versions that no message names.
+
+    Only rows the table lacks are added, so a second run adds nothing.
+    """
+    missed = unnotified_objects(objects, notification_records(messages))
+    theirs = lines.join(missed.select("object_id"), "object_id", "left_semi")
+    return replay_safe_ingest(theirs, missed, table_path, at)
+
+
 @dataclass
 class QuarantineLoad:
     table: DataFrame
@@ -266,6 +280,7 @@ __all__ = [
     "ingest_object_load",
     "ingest_notified",
     "load_all_landed",
+    "load_missed_objects",
     "replay_safe_ingest",
     "quarantine_load",
     "split_valid",
