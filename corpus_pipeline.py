@@ -2,13 +2,14 @@
 
 Each stage reads what the one before it kept: rule-breaking documents go, one document of
 each near-duplicate class stays, secrets are masked, the sources are interleaved at their
-weights, and the tokenised documents are packed.  Every stage is written as Parquet and
-read back, so a lost executor never costs more than the stage it worked on.
+weights, and the tokenised documents are packed along that order.  Every stage is written
+as Parquet and read back, so a lost executor never costs more than the stage it worked on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lander.llm import ngram_join, packing, quality_rules, secret_ledger, source_mix
 from lander.session import work_dir
@@ -35,9 +36,19 @@ def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return source_mix.in_mixed_order(docs)
 
 
+def written_order() -> list[Column]:
+    """What sorts the rows of a table that Spark wrote as they were sorted when written.
+
+    Tasks and their files are numbered in that order, but a reader takes them by size.
+    """
+    name = F.col("_metadata.file_name")
+    numbers = [F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    return [*numbers, F.col("_metadata.row_index")]
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids by sequence and place in it."""
-    return packing.pack(docs, packing.tokenizer_definition())
+    """The documents' token ids by sequence and place in it; sequences follow the written order."""
+    return packing.pack(docs, packing.tokenizer_definition(), order=written_order())
 
 
 STAGES = [

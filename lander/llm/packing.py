@@ -6,6 +6,9 @@ the documents it tokenises, and hands on only those in sequences with much room
 these few meet in a second round.  Only documents longer than a sequence are cut: their
 first piece takes the odd length, all others are full sequences.
 
+Documents that come in an order worth keeping, such as a mix of sources, are packed by
+consecutive stretches of it instead, and the sequences are numbered along that order.
+
 Defined cases: null and empty texts are an end mark alone; repeated rows and null ids are
 packed each like any other; columns besides the key and the text don't pass through.
 """
@@ -14,12 +17,13 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lander.llm.tokens import Encoder
@@ -29,6 +33,7 @@ from lander.sources.tables import read_table
 CAPACITY = 1024
 END = 2
 POOL_TOKENS = 8_000_000
+STRETCH_TOKENS = 1_000_000
 PIECES_PER_GROUP = 10_000
 #: Sequences with more room than this part of their capacity are packed again.
 ROOM = 1 / 64
@@ -143,18 +148,42 @@ class _Packer:
             self.ready = []
 
 
+class _StretchPacker(_Packer):
+    """Packs one stretch after the other, each by itself.
+
+    A sequence stands in its stretch where its longest piece does.
+    """
+
+    def __init__(self, capacity: int):
+        super().__init__(capacity, last=False)
+
+    def add(self, key, piece: int, start: int, length: int, ids: bytes) -> None:
+        self.pool.append((key, piece, start, length, ids))
+        self.tokens += length
+        if self.tokens >= STRETCH_TOKENS:
+            self.pack(final=False)
+
+    def pack(self, final: bool) -> None:
+        pool, self.pool, self.tokens = self.pool, [], 0
+        for sequence in sorted(best_two_fit([r[3] for r in pool], self.capacity), key=lambda s: s[0]):
+            self._close([pool[i] for i in sorted(sequence)])
+
+
 def pack(
-    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end: int = END
+    docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end: int = END,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per piece: ``key, piece, start, length, ids, sequence_id, offset``.
 
     ``tokenizer`` is the JSON text that defines the tokeniser.  ``ids`` holds
     little-endian unsigned 32-bit token ids, the document's last one being ``end``.
+    With ``order``, sequences by ascending ``sequence_id`` follow the documents in it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    packers = _StretchPacker if order else partial(_Packer, last=False)
 
     def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(shared.value), _Packer(capacity, last=False)
+        encoder, packer = Encoder(shared.value), packers(capacity)
         for batch in batches:
             for k, t in zip(batch.column(0), batch.column(1)):
                 ids = np.append(encoder.ids(t.as_py() or ""), np.array([end], "<u4"))
@@ -173,7 +202,13 @@ def pack(
         packer.pack(final=True)
         yield from packer.batches(1)
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    own = [F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")]
+    if order:
+        places = {f"place{i}": column for i, column in enumerate(order)}
+        placed = docs.select(*own, *(column.alias(name) for name, column in places.items()))
+        in_order = placed.repartitionByRange(*places).sortWithinPartitions(*places).select("key", "text")
+        return in_order.mapInArrow(first_round, PIECE_DDL).withColumnRenamed("key", key)
+    rows = docs.select(*own)
     packed, _ = materialize(rows.mapInArrow(first_round, PIECE_DDL), "packing")
     left = packed.where(F.col("sequence_id").isNull())
     groups = left.count() // PIECES_PER_GROUP + 1
