@@ -5,8 +5,8 @@ accepted and one of blocked URLs: interpolated Markov models whose order varies
 support of each context.  A URL without a rule is judged by the difference of its mean
 log-likelihoods per character against a threshold calibrated on held-out ruled URLs.
 
-The n-gram counts of all ruled URLs are gathered into hashed tables of ``BUCKETS`` counts
-per class, so the model has a fixed size however many URLs there are.
+The exact n-gram counts of all ruled URLs make up a table that grows with them.  It is
+joined with the n-grams of the URLs to judge, so no task holds a whole model.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path, fits no rule
 and is judged on its text (nothing, for null) like any other; without both kinds of ruled
@@ -16,22 +16,19 @@ columns named ``host``, ``path``, ``rule``, ``verdict`` or ``margin`` are replac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lander.session import materialize
 from lander.sources.tables import read_table
 
-BUCKETS = 1 << 18
 ORDER = 5
 SUPPORT = 4.0
 FOLDS = 5
 BINS_PER_UNIT = 100
-CHUNK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -77,84 +74,54 @@ def apply_rules(parsed: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     return parsed.withColumns({"rule": rule, "verdict": verdict})
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return ((h ^ (h >> np.uint64(29))) % np.uint64(BUCKETS)).astype(np.int64)
+def grams(urls: DataFrame) -> DataFrame:
+    """A row for each character of every ``text``, and its end: ``gram`` has it and those before it."""
+    chars = F.split(F.concat(F.lit("\x02" * ORDER), "text", F.lit("\x03")), "")
+    each = F.transform(F.sequence(F.lit(1), F.size("_chars") - ORDER), lambda i: F.array_join(F.slice("_chars", i, ORDER + 1), ""))
+    return urls.withColumn("_chars", chars).withColumn("gram", F.explode(each)).drop("_chars", "text")
 
 
-def _grams(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of every URL, its n-grams' and their contexts' buckets by order.
+def _smoothed(counts: DataFrame, orders: range, length: int) -> DataFrame:
+    """Refine ``p0`` and ``p1`` of each ``gram`` of ``length`` characters by contexts of these orders."""
+    for k in orders:
+        context, own = F.substring("gram", length - k, k), F.substring("gram", length - k, k + 1)
+        # The pair before the last character is part of every longer context, so rows are dealt once.
+        pair = ["pair"] if "pair" in counts.columns else []
+        seen, before = Window.partitionBy(*pair, own), Window.partitionBy(*pair, context)
+        counts = counts.withColumns(
+            {f"p{c}": (F.sum(f"n{c}").over(seen) + SUPPORT * F.col(f"p{c}")) / (F.sum(f"n{c}").over(before) + SUPPORT) for c in (0, 1)}
+        )
+    return counts
 
-    Returns arrays of shape (ORDER + 1, characters) twice, and each character's URL.
+
+def gram_margins(counts: DataFrame) -> DataFrame:
+    """``gram`` and the log-likelihood of its last character, accepted model less blocked one.
+
+    ``counts`` has each gram once, with its counts ``n0`` in blocked and ``n1`` in accepted URLs.
+    """
+    short = counts.groupBy(F.substring("gram", ORDER, 2).alias("gram")).agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    short = _smoothed(short.withColumns({"p0": F.lit(1 / 128), "p1": F.lit(1 / 128)}), range(2), 2)
+    start = short.select(F.col("gram").alias("_end"), "p0", "p1")
+    paired = counts.withColumn("_end", F.substring("gram", ORDER, 2)).join(F.broadcast(start), "_end").drop("_end")
+    dealt = paired.withColumn("pair", F.substring("gram", ORDER - 1, 2)).repartition("pair")
+    return _smoothed(dealt, range(2, ORDER + 1), ORDER + 1).select("gram", (F.log("p1") - F.log("p0")).alias("part"))
+
+
+def margins(urls: DataFrame) -> DataFrame:
+    """``id`` and ``margin``: mean log-likelihood per character, accepted model less blocked one.
+
+    ``urls`` has ``id``, ``text``, and ``n0`` and ``n1``: how often it teaches either model.
     """
-    text = "".join("\x02" * ORDER + u + "\x03" for u in urls)
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(urls)), [len(u) + 1 + ORDER for u in urls])
-    start = np.repeat(np.cumsum([0] + [len(u) + 1 + ORDER for u in urls[:-1]]), [len(u) + 1 + ORDER for u in urls])
-    at = np.flatnonzero(np.arange(len(codes)) - start >= ORDER)
-    context, grams, contexts = np.zeros(len(at), np.uint64), [], []
-    for k in range(ORDER + 1):
-        if k:
-            context = context * np.uint64(0x100000001B3) + codes[at - k] + np.uint64(k)
-        contexts.append(_mix(context + np.uint64(0xABCDEF12345)))
-        grams.append(_mix((context + codes[at] * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(k)))
-    return np.array(grams), np.array(contexts), owner[at]
-
-
-def _in_chunks(urls: list[str]) -> Iterator[list[str]]:
-    """Runs of whole URLs of about ``CHUNK`` characters, so that memory stays bounded."""
-    chunk, size = [], 0
-    for u in urls:
-        chunk.append(u)
-        size += len(u) + ORDER + 1
-        if size >= CHUNK:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
-
-
-def count_grams(urls: DataFrame) -> np.ndarray:
-    """Counts of shape (class, grams or contexts, BUCKETS) over rows of (url, accepted)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, 2, BUCKETS), np.int64)
-        for batch in batches:
-            for accepted in (0, 1):
-                for chunk in _in_chunks(list(batch.url[batch.accepted == accepted])):
-                    for kind, found in enumerate(_grams(chunk)[:2]):
-                        counts[accepted, kind] += np.bincount(found.ravel(), minlength=BUCKETS)
-        flat = counts.ravel()
-        cells = np.flatnonzero(flat)
-        yield pd.DataFrame({"cell": cells, "n": flat[cells]})
-
-    cells = urls.mapInPandas(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(4 * BUCKETS)
-    counts[cells.cell.to_numpy(np.int64)] = cells.n.to_numpy()
-    return counts.reshape(2, 2, BUCKETS).astype(np.float32)
-
-
-def margins(urls: list[str], counts: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood per character under the accepted model less the blocked one's."""
-    out = []
-    for chunk in _in_chunks(urls):
-        grams, contexts, owner = _grams(chunk)
-        logs = []
-        for gram_counts, context_counts in counts:
-            p = np.full(grams.shape[1], 1 / 128)
-            for g, c in zip(grams, contexts):
-                p = (gram_counts[g] + SUPPORT * p) / (np.maximum(context_counts[c], gram_counts[g]) + SUPPORT)
-            logs.append(np.log(p))
-        each = np.bincount(owner, logs[1] - logs[0], minlength=len(chunk))
-        out.append(each / np.bincount(owner, minlength=len(chunk)))
-    return np.concatenate(out) if out else np.zeros(0)
+    each = grams(urls)
+    counts = each.groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    return each.select("id", "gram").join(gram_margins(counts), "gram").groupBy("id").agg(F.avg("part").alias("margin"))
 
 
 def calibrated(scored: DataFrame) -> float:
-    """The margin from which accepting gives the best balanced accuracy on (margin, accepted)."""
+    """The margin from which accepting gives the best balanced accuracy on (margin, good, bad)."""
     bins = (
         scored.groupBy(F.floor(F.greatest(F.lit(-20.0), F.least(F.lit(20.0), "margin")) * BINS_PER_UNIT).alias("bin"))
-        .agg(F.sum("accepted").alias("good"), F.sum(1 - F.col("accepted")).alias("bad"))
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .toPandas()
         .sort_values("bin")
     )
@@ -175,22 +142,27 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "u
     The margin is relative to the calibrated threshold, so 0 or more allows.
     """
     judged = apply_rules(parse(pages, url), rules)
-    known = judged.where(F.col("verdict").isNotNull() & F.col(url).isNotNull()).select(
-        F.col(url).alias("url"),
-        (F.col("verdict") == "allow").cast("int").alias("accepted"),
-        (F.crc32(F.col(url)) % FOLDS == 0).alias("held_out"),
+    rows = judged.groupBy(F.col(url).cast("string").alias("url"), F.col("verdict").alias("known")).agg(F.count("*").alias("n"))
+    held_out = F.crc32("url") % FOLDS == 0
+    count = lambda verdict, where: F.when((F.col("known") == verdict) & F.col("url").isNotNull() & where, F.col("n")).otherwise(0)
+    each, seen = materialize(
+        rows.select(
+            F.monotonically_increasing_id().alias("id"), "url", F.coalesce("url", F.lit("")).alias("text"),
+            count("block", ~held_out).alias("n0"), count("allow", ~held_out).alias("n1"),
+            count("block", held_out).alias("bad"), count("allow", held_out).alias("good"),
+        ),
+        "url-filter", F.sum("n0").alias("n0"), F.sum("n1").alias("n1"),
     )
-    counts = count_grams(known.where(~F.col("held_out")))
-    learned = bool(counts[0].any() and counts[1].any())
-    model = pages.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def margin(urls: pd.Series) -> pd.Series:
-        return pd.Series(margins(list(urls.fillna("")), model.value))
-
-    threshold = calibrated(known.where("held_out").select("accepted", margin("url").alias("margin"))) if learned else 0.0
-    own = margin(F.col(url)) - F.lit(threshold) if learned else F.lit(0.0)
-    return judged.withColumn("margin", own).withColumn(
+    if not (seen["n0"] and seen["n1"]):
+        scored = judged.withColumn("margin", F.lit(0.0))
+    else:
+        found = margins(each.select("id", "text", "n0", "n1")).join(each, "id").select("url", "good", "bad", "margin")
+        found, _ = materialize(found, "url-filter")
+        threshold = calibrated(found.where("good + bad > 0"))
+        own = found.select(F.col("url").alias("_url"), (F.col("margin") - threshold).alias("_margin"))
+        scored = judged.drop("margin").join(own, F.col(url).eqNullSafe(F.col("_url")), "left")
+        scored = scored.withColumnRenamed("_margin", "margin").drop("_url")
+    return scored.withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("margin") >= 0, "allow").otherwise("block"))
     )
 

@@ -1,6 +1,9 @@
 """URL rules on odd URLs, and the character models on held-out ones."""
 
+import math
 import random
+import zlib
+from collections import Counter
 
 from lander.llm import url_filter as U
 
@@ -46,3 +49,30 @@ def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([("http://a.io/",), (None,)], "url string")
     assert {r.verdict for r in U.filter_urls(table).collect()} == {"allow"}
     assert U.filter_urls(table.limit(0)).count() == 0
+
+
+def test_exact_counts_however_many_grams(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(chr(rng.randint(97, 122)) for _ in range(40))
+    urls = [f"http://example.{'net/en' if i % 2 else 'com/de'}/{word()}" for i in range(3000)] + ["http://free.io/é🙂/x", ""]
+    got = {r.url: r.margin for r in U.filter_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()}
+    seen = [Counter(), Counter()]
+    places = lambda u: [("\x02" * 5 + u + "\x03")[i : i + 6] for i in range(len(u) + 1)]
+    for i, u in enumerate(urls[:3000]):
+        if zlib.crc32(u.encode()) % U.FOLDS:
+            for gram in places(u):
+                seen[i % 2].update((k, part) for k in range(6) for part in (gram[5 - k :], gram[5 - k : 5] + "\0"))
+    assert len(seen[0]) > 1 << 17
+
+    def margin(u):
+        total = 0
+        for gram in places(u):
+            for sign, counts in zip((-1, 1), seen):
+                p = 1 / 128
+                for k in range(6):
+                    p = (counts[k, gram[5 - k :]] + U.SUPPORT * p) / (counts[k, gram[5 - k : 5] + "\0"] + U.SUPPORT)
+                total += sign * math.log(p)
+        return total / (len(u) + 1)
+
+    shift = got[""] - margin("")
+    assert all(abs(got[u] - margin(u) - shift) < 1e-9 for u in urls[::50] + urls[-2:])
