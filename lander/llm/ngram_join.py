@@ -1,14 +1,13 @@
 """Near-duplicate classes: an exact join of documents on the Jaccard index of word n-grams.
 
-The documents by n-grams incidence matrix is multiplied with its transpose in blocks of
-one n-gram each, but only over the entries that can start a large enough overlap: with a
-common order of all n-grams, rarest first, two sets that overlap by 80 % share one of
-their first few.  Pairs whose sizes and positions bound the overlap too low are discarded,
-the others are counted exactly on their whole texts.
-
-A block of many documents is not multiplied out.  First all of it is compared with its
-member nearest to the front; documents linked that way are in one class already, so the
-second product takes only pairs of different classes.  Every link between classes is
+Candidate pairs come from a prefix filter: with a common order of all n-grams, rarest
+first, two sets that overlap by 80 % share one of their first few.  Pairs whose sizes and
+positions bound the overlap too low are discarded, the others are counted exactly on their
+whole texts.
+
+The documents that share such an n-gram form a block, and not all its pairs are compared.
+First all of it is compared with its member nearest to the front; documents linked that
+way are in one class already, so the second join takes only pairs of different classes.  Every link between classes is
 found; links within one add nothing.
 
 Defined cases: texts with equal sets form one class at once; null, empty and blank texts
