@@ -39,6 +39,24 @@ def split_fields(text: Column, names: list[str]) -> Column:
     )
 
 
+# One field after its comma: quoted text and what follows it, or unquoted text.
+_FIELD = r',(?:"(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
+_QUOTED = r'^,"((?:[^"]++|"")*+)"?([^,]*)$'
+
+
+def all_fields(text: Column) -> Column:
+    """Every field of one record as an array of strings, however many there are."""
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(0))
+
+    def value(part: Column) -> Column:
+        quoted = F.concat(
+            F.replace(F.regexp_extract(part, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(part, _QUOTED, 2)
+        )
+        return F.when(part.startswith(',"'), quoted).otherwise(F.substring(part, 2, 1 << 30))
+
+    return F.transform(parts, value)
+
+
 def field_count(text: Column) -> Column:
     """Number of fields of one record: commas outside quoted fields, plus one.
 

@@ -19,6 +19,12 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
+def parse_number(text: Column) -> Column:
+    """Signed digits within 64 bits, between spaces or with a zero fraction; else null."""
+    digits = F.regexp_extract(text, r"^ *([+-]?[0-9]+)(?:\.0+)? *$", 1)
+    return F.when(digits != "", digits.try_cast("long"))
+
+
 def parse_bool(text: Column) -> Column:
     """``true`` or ``false`` in any case; anything else is null."""
     low = F.lower(text)

@@ -13,7 +13,7 @@ from lander.operators import columns as cols
 from lander.operators import landing as lops
 from lander.schemas import LANDING_COLUMNS, RANK
 from lander.sources import tables
-from lander.sources.landing import artist_file_ids, landing_records, typed_rows
+from lander.sources.landing import artist_file_ids, landing_records, lines_of, typed_rows
 from lander.sources.notifications import notification_records
 
 
@@ -31,14 +31,14 @@ def rename_index(spark: SparkSession, root: str) -> DataFrame:
 def csv_scan_untyped(spark: SparkSession, root: str) -> DataFrame:
     """Artist files with columns named from their header, every value as text."""
     lines = tables.landing_lines(spark, root)
-    artist = lines.join(artist_file_ids(lines), "object_id", "left_semi")
+    artist = lines_of(lines, artist_file_ids(lines))
     return lops.untyped_rows(landing_records(artist))
 
 
 def csv_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
     """The type each header column of the artist files would infer from all values."""
     lines = tables.landing_lines(spark, root)
-    artist = lines.join(artist_file_ids(lines), "object_id", "left_semi")
+    artist = lines_of(lines, artist_file_ids(lines))
     return lops.inferred_types(landing_records(artist))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lander.operators import history
 from lander.operators import inspect as ins
+from lander.operators import lineage
 from lander.operators import setops
 from lander.plans import store
 from lander.plans.loads import load_batch
@@ -253,3 +254,23 @@ def remove_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
 def artist_history(spark: SparkSession, root: str) -> DataFrame:
     """Which values each artist had in each category, from when until when."""
     return history.artist_history(_stored(spark, root))
+
+
+REAL_CATEGORIES = ["chinese", "japanese", "korean"]
+
+
+def repair_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Give mislabelled rows of a copy of the table the category their artist has elsewhere."""
+    table = copy_of_stored(spark, root, "categories")
+    return store.rewrite(spark, table, lambda rows: lineage.repair_categories(rows, REAL_CATEGORIES))
+
+
+def compact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the small files of a copy of the table into few, arranged by category."""
+    table = copy_of_stored(spark, root, "compact")
+    return store.compact(spark, table, [CATEGORY, LOAD_TIME, "artist_link"])
+
+
+def genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each category's artists that play a genre, month by month."""
+    return history.genre_trends(_stored(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lander.schemas import CATEGORY, LOAD_TIME, PAYLOAD_COLUMNS, RANK
@@ -96,3 +96,51 @@ def chart_changes(typed: DataFrame, objects: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return both.select("object_id", "artist_link", "previous_rank", "rank", change.alias("change"))
+
+
+_GENRE = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+_GENRE_LIST = rf"(?s)^\[ *(?:{_GENRE} *(?:, *{_GENRE} *)*+)?\]$"
+
+
+def genre_list(text: Column) -> Column:
+    """The items of ``['k-pop', "k-rap"]`` as an array; empty for null or other text."""
+    items = F.regexp_extract_all(text, F.lit(f"(?s){_GENRE}"), F.lit(0))
+    plain = F.transform(items, lambda i: F.regexp_replace(F.substring(i, F.lit(2), F.length(i) - 2), r"(?s)\\(.)", "$1"))
+    return F.when(text.rlike(_GENRE_LIST), plain).otherwise(F.array().cast("array<string>"))
+
+
+def genre_trends(stored: DataFrame) -> DataFrame:
+    """Per category, month and genre: the artists playing it, their share, and the share before.
+
+    Months are UTC months of the load time.  A genre is reported in each month that has it and
+    in the category's next month with rows, where its count may be 0.  Artists are distinct
+    profile links; repeated rows fall together before anything else is counted.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(LOAD_TIME) / 86400).cast("int")), "month")
+    rows = stored.where(F.col("artist_link").isNotNull()).select(
+        CATEGORY, month.alias("month"), "artist_link", "genres"
+    ).distinct()
+    by_month = Window.partitionBy(CATEGORY).orderBy("month")
+    months = (
+        rows.groupBy(CATEGORY, "month").agg(F.count_distinct("artist_link").alias("all_artists"))
+        .withColumn("next_month", F.lead("month").over(by_month))
+        .withColumn("has_previous", F.lag("month").over(by_month).isNotNull())
+    )
+    played = (
+        rows.select(CATEGORY, "month", "artist_link", F.explode(genre_list(F.col("genres"))).alias("genre")).distinct()
+        .groupBy(CATEGORY, "month", "genre").agg(F.count(F.lit(1)).alias("artists"))
+        .join(months, [CATEGORY, "month"])
+        .withColumn("share", F.col("artists") / F.col("all_artists"))
+    )
+    # Each count goes to its own month and, as what was before, to the next one.
+    here = played.select(CATEGORY, "month", "genre", "artists", "share", F.lit(None).cast("double").alias("before"))
+    later = played.where(F.col("next_month").isNotNull()).select(
+        CATEGORY, F.col("next_month").alias("month"), "genre", F.lit(0).alias("artists"), F.lit(0.0).alias("share"), F.col("share").alias("before")
+    )
+    both = here.unionByName(later).groupBy(CATEGORY, "month", "genre").agg(
+        F.max("artists").alias("artists"), F.max("share").alias("share"), F.max("before").alias("before")
+    )
+    previous = F.when(F.col("has_previous"), F.coalesce("before", F.lit(0.0)))
+    return both.join(months.select(CATEGORY, "month", "has_previous"), [CATEGORY, "month"]).select(
+        CATEGORY, "month", "genre", "artists", "share", previous.alias("previous_share")
+    )

@@ -7,8 +7,10 @@ category taken from the object's key and a load time shared by the whole load.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,15 @@ from lander.operators.notices import orphan_notifications, resolve_records, unno
 from lander.plans.store import append_or_create, read_table
 from lander.schemas import ARTIST_COLUMNS, CATEGORY, LANDING_COLUMNS, LOAD_TIME, PAYLOAD_COLUMNS, ROW_IDENTITY
 from lander.session import materialize
-from lander.sources.landing import landing_records, record_checks, typed_rows
+from lander.sources.landing import (
+    ID_COLUMNS,
+    header_layouts,
+    landing_records,
+    lines_of,
+    record_checks,
+    rows_by_header,
+    typed_rows,
+)
 from lander.sources.notifications import notification_records
 
 
@@ -123,8 +133,8 @@ def ingest_notified(
     """Load every landed version that delivered records name, in one job.
 
     Each resolving (message, record) loads its object once more, so redeliveries load
-    again, each with its own load time.  Lines are read only for named objects (a
-    semi join on their ids), records are assembled once per object, and the join back
+    again, each with its own load time.  Lines are read only for named objects, whose ids
+    are written once, records are assembled once per object, and the join back
     to the records restores one copy of the rows per record.
     """
     records = notification_records(messages)
@@ -132,8 +142,7 @@ def ingest_notified(
         "message_id", "record_index", "object_id", key_category("object_key").alias(CATEGORY)
     )
     resolved = with_ordinal(named, ["message_id", "record_index"], "load_no")
-    named_ids = resolved.select("object_id").distinct()
-    typed = typed_rows(landing_records(lines.join(named_ids, "object_id", "left_semi")))
+    typed = typed_rows(landing_records(lines_of(lines, resolved)))
     rows = typed.join(resolved, "object_id")
     batch = as_batch(rows, F.col(CATEGORY), at, offset_us=F.col("load_no"))
     table = append_or_create(batch, table_path)
@@ -147,6 +156,57 @@ def load_all_landed(lines: DataFrame, table_path: str, at: dt.datetime | None =
     return append_or_create(batch, table_path)
 
 
+@dataclass
+class HeaderLoad:
+    table: DataFrame
+    other_files: DataFrame
+
+
+def load_by_header(lines: DataFrame, objects: DataFrame, table_path: str, at: dt.datetime | None = None) -> HeaderLoad:
+    """Backfill of every artist file by the column names in its header.
+
+    Files may lack the rank column, order their columns otherwise or hold further ones.
+    ``other_files`` reports the landed objects that are no artist files.
+    """
+    layouts, _ = materialize(header_layouts(lines), "header-layouts")
+    rows = rows_by_header(landing_records(lines_of(lines, layouts)), layouts)
+    table = append_or_create(as_batch(rows, key_category("object_key"), at), table_path)
+    others = objects.select(*ID_COLUMNS).join(layouts, "object_id", "left_anti")
+    return HeaderLoad(table=table, other_files=others)
+
+
+class FailedLoads(RuntimeError):
+    """Some of the loads that ran together failed; ``errors`` has them by bucket."""
+
+    def __init__(self, errors: dict[str, Exception]):
+        super().__init__(f"loads failed for {', '.join(sorted(errors))}; all others are in the table")
+        self.errors = errors
+
+
+def load_buckets_together(lines: DataFrame, objects: DataFrame, table_path: str, at_once: int = 8) -> DataFrame:
+    """One load job per landing bucket, ``at_once`` at the same time, into one table.
+
+    Each job adds all versions of its bucket with its own load time.  A job that fails adds
+    nothing and leaves the others alone; the failures are raised once all jobs have ended.
+    Only the buckets' names come to the driver.
+    """
+    spark = lines.sparkSession
+    buckets = [r["bucket"] for r in objects.select("bucket").distinct().collect()]
+
+    def load(bucket: str) -> Exception | None:
+        try:
+            load_all_landed(lines.where(F.col("bucket") == bucket), table_path)
+        except Exception as error:
+            return error
+        return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        failed = {b: e for b, e in zip(buckets, pool.map(inheritable_thread_target(spark)(load), buckets)) if e is not None}
+    if failed:
+        raise FailedLoads(failed)
+    return read_table(spark, table_path)
+
+
 def replay_counts(typed: DataFrame, objects: DataFrame) -> DataFrame:
     """Per distinct row and landed object: its count there (``c``) and the object's ``step``."""
     # Steps in landing order: range-partitioned by landing time, then numbered, so
@@ -233,8 +293,7 @@ def load_missed_objects(
     Only rows the table lacks are added, so a second run adds nothing.
     """
     missed = unnotified_objects(objects, notification_records(messages))
-    theirs = lines.join(missed.select("object_id"), "object_id", "left_semi")
-    return replay_safe_ingest(theirs, missed, table_path, at)
+    return replay_safe_ingest(lines_of(lines, missed), missed, table_path, at)
 
 
 @dataclass
@@ -280,6 +339,8 @@ __all__ = [
     "ingest_object_load",
     "ingest_notified",
     "load_all_landed",
+    "load_by_header",
+    "load_buckets_together",
     "load_missed_objects",
     "replay_safe_ingest",
     "quarantine_load",

@@ -62,9 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-_MADE_HERE: set[str] = set()
-
-
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for tables one run writes, inside the checkpoint root."""
     root = checkpoint_root(spark)
@@ -75,25 +72,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         local = root[len("file:"):] if root.startswith("file:") else root
         path = os.path.join(local, name)
         os.makedirs(path, exist_ok=True)
-    _MADE_HERE.add(path.rstrip("/"))
     return path
 
 
-def made_here(path: str) -> bool:
-    """True when ``path`` lies in a work folder this process created."""
-    p = path.rstrip("/")
-    return any(p == d or p.startswith(d + "/") for d in _MADE_HERE)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
-
-    Reliable checkpoints survive the loss of executors, unlike cached blocks.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def materialize(df: DataFrame, purpose: str, *metrics) -> tuple[DataFrame, dict]:
     """Write ``df`` once as Parquet in a new work folder and read it back.
 

@@ -5,14 +5,13 @@ records are one line, but RFC 4180 lets a quoted field hold a line break, so a r
 can span lines, and whether a line continues a record depends on the parser state
 left by the lines before it.
 
-1. One filter finds the objects with a line that opens a quoted field and leaves it open.
-   In all others every non-blank line is a record.
-2. In those objects, two regular expressions give each line two flags: does it end inside
-   a quoted field when read from a record start, and when read from inside one.  Window
-   functions over those flags alone, per block of lines of an object and then over the
-   blocks, fix every line's state and give the member lines of multi-line records.
-3. Member lines are joined to their text and assembled per record; every other line is a
-   record by itself.  Spark chooses the joins by the size of the written member table.
+1. One scan finds the lines that, read from a record start, end inside a quoted field.
+   If there are none, every non-blank line is a record.
+2. For each of them, the lines just after it are searched for the one that closes the quote,
+   in growing steps.  Windows over these few lines alone tell which of them begin a record.
+3. The lines of multi-line records are joined to their text and assembled per record; every
+   other line is a record by itself.  Spark chooses the joins by the size of the written
+   table of such lines.
 
 Windows run per object version, never per key, so the re-uploads of a hot key
 spread over many tasks.
@@ -20,17 +19,20 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lander.functions.csvtext import field_count, split_fields, strip_bom, strip_cr
+from lander.functions.csvtext import all_fields, field_count, split_fields, strip_bom, strip_cr
 from lander.functions.fields import is_bad_field, parse_as
-from lander.schemas import ARTIST_HEADER, LANDING_COLUMNS, LANDING_SCHEMA
+from lander.schemas import ARTIST_HEADER, LANDING_COLUMNS, LANDING_SCHEMA, PAYLOAD_COLUMNS
 from lander.session import materialize
 
-# Lines per block of the two-level prefix over parser states.
-BLOCK_LINES = 1 << 16
-BLOCK_CONF = "lander.records.blockLines"
+# Lines to look ahead for the end of an open quote, at first and how much further each time.
+FIRST_STEP = 8
+GROWTH = 16
+STEP_CONF = "lander.records.firstStep"
 
 ID_COLUMNS = ["object_id", "bucket", "object_key"]
 
@@ -56,124 +58,94 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _odd(n: Column) -> Column:
-    return (n % 2) == 1
-
-
-def _state_after_prefix(
-    order: Window, value: Column, is_reset: Column, flips_upto: Column, entering: Column
-) -> Column:
-    """Parser state after the rows before the current one in ``order``.
+def lines_of(lines: DataFrame, ids: DataFrame, purpose: str = "wanted-objects") -> DataFrame:
+    """The lines of the objects in ``ids`` (a column object_id).
 
-    The last reset before the row sets the state, and every flipping row after it
-    toggles it; with no reset, the ``entering`` state is toggled by every flip.
-    ``flips_upto`` counts flips up to and including each row.
+    The ids are written out once, so whatever work they come from is not repeated when the
+    lines are read again, and their range skips row groups of the scan.
     """
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    reset_value = F.last(F.when(is_reset, value), ignorenulls=True).over(before)
-    reset_flips = F.last(F.when(is_reset, flips_upto), ignorenulls=True).over(before)
-    flips_before = F.coalesce(F.lag(flips_upto, 1).over(order), F.lit(0))
-    return F.when(reset_value.isNotNull(), reset_value != _odd(flips_before - reset_flips)).otherwise(
-        entering != _odd(flips_before)
+    wanted, seen = materialize(
+        ids.select("object_id").distinct(), purpose, F.min("object_id").alias("least"), F.max("object_id").alias("most")
     )
+    within = lines.where(F.col("object_id").between(seen["least"], seen["most"]))
+    return within.join(wanted, "object_id", "left_semi").select(*lines.columns)
 
 
-def state_candidates(data: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Per block of each object, the lines whose parser state can matter.
+def _closing_lines(data: DataFrame, openers: DataFrame, step: int) -> DataFrame:
+    """Per line that opens a quoted field: ``close``, the first later line that would close it.
 
-    Each line maps the parser state at its start (record start, or inside a quoted
-    field) to the state at its end.  A line whose two outcomes agree resets the state;
-    one that opens from a record start but closes from inside flips it; any other
-    line keeps it.  Within a block, window functions give the state before and after
-    every line for both possible states the block may start in.  Kept are the lines
-    that could open or continue a multi-line record under either start, and the last
-    line of every block (whose after-states summarise the block); all other lines are
-    single-line records whatever happened before.  Only the flags move, never the
-    text, and no window holds more than one block of one object.
+    Each round looks ``step`` lines further; steps grow, so the number of rounds grows with
+    the logarithm of the longest record.  Openers not closed before the next opener take that
+    one's answer, as no line between them closes anything.  At a file's end, the last line counts.
     """
-    text = F.col("text")
-    flags = data.select(
-        "object_id",
-        "line_no",
-        F.floor(F.col("line_no") / block_lines).alias("block"),
-        text.rlike(OPENS_FROM_START).alias("o"),
-        text.rlike(OPENS_FROM_INSIDE).alias("i"),
-    )
-    is_reset = F.col("o") == F.col("i")
-    is_flip = F.col("o") & ~F.col("i")
-    in_block = Window.partitionBy("object_id", "block").orderBy("line_no")
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = flags.withColumn("flips", F.sum(is_flip.cast("int")).over(upto))
-    reset_value = F.last(F.when(is_reset, F.col("o")), ignorenulls=True).over(upto)
-    reset_flips = F.last(F.when(is_reset, F.col("flips")), ignorenulls=True).over(upto)
-    fixed = F.when(reset_value.isNotNull(), reset_value != _odd(F.col("flips") - reset_flips))
-    after = counted.select(
-        "*",
-        F.coalesce(fixed, _odd(F.col("flips"))).alias("after_out"),
-        F.coalesce(fixed, ~_odd(F.col("flips"))).alias("after_in"),
-    )
-    states = after.select(
-        "object_id",
-        "block",
-        "line_no",
-        "o",
-        "after_out",
-        "after_in",
-        F.coalesce(F.lag("after_out", 1).over(in_block), F.lit(False)).alias("before_out"),
-        F.coalesce(F.lag("after_in", 1).over(in_block), F.lit(True)).alias("before_in"),
-        F.lead("line_no", 1).over(in_block).isNull().alias("last_in_block"),
-    )
-    return states.where(
-        F.col("before_out") | F.col("before_in") | F.col("o") | F.col("last_in_block")
-    )
+    rounds = []
+    pending = openers.select("object_id", "line_no", F.col("line_no").alias("seen"))
+    while True:
+        ahead = pending.select(
+            "object_id",
+            F.col("line_no").alias("opener"),
+            "seen",
+            F.explode(F.array_distinct(F.array(_block("seen", step, 1), _block("seen", step, step)))).alias("block"),
+        )
+        closes = ~F.col("text").rlike(OPENS_FROM_INSIDE)
+        near = (
+            data.select("object_id", "line_no", "text", _block("line_no", step, 0).alias("block"))
+            .join(ahead, ["object_id", "block"])
+            .where((F.col("line_no") > F.col("seen")) & (F.col("line_no") <= F.col("seen") + step))
+            .groupBy("object_id", F.col("opener").alias("line_no"))
+            .agg(F.min(F.when(closes, F.col("line_no"))).alias("close"), F.max("line_no").alias("last"))
+        )
+        following = F.lead("line_no").over(Window.partitionBy("object_id").orderBy("line_no"))
+        at_end = F.coalesce(F.col("last") < F.col("seen") + step, F.lit(True))
+        looked = pending.join(near, ["object_id", "line_no"], "left").select(
+            "object_id",
+            "line_no",
+            F.when(F.col("close").isNotNull() | at_end, F.coalesce("close", "last", "seen")).alias("close"),
+            (F.col("seen") + step).alias("seen"),
+            following.alias("following"),
+        )
+        open_still = F.col("close").isNull() & F.coalesce(F.col("following") > F.col("seen"), F.lit(True))
+        done, counts = materialize(
+            looked.withColumn("open_still", open_still), "quote-ends", F.count_if("open_still").alias("open_still")
+        )
+        rounds.append(done.where(~F.col("open_still")).select("object_id", "line_no", "close"))
+        if not counts["open_still"]:
+            break
+        pending = done.where("open_still").select("object_id", "line_no", "seen")
+        step *= GROWTH
+    found = reduce(DataFrame.union, rounds)
+    from_here = Window.partitionBy("object_id").orderBy("line_no").rowsBetween(0, Window.unboundedFollowing)
+    return found.withColumn("close", F.first("close", ignorenulls=True).over(from_here))
+
 
+def _block(line_no: str, step: int, offset: int) -> Column:
+    return F.floor((F.col(line_no) + offset) / step)
 
-def continuation_lines(candidates: DataFrame) -> DataFrame:
+
+def multi_line_members(data: DataFrame, openers: DataFrame, step: int) -> DataFrame:
     """Lines of multi-line records: object_id, line_no, record_start.
 
-    The blocks of each object are chained with one window over a row per block,
-    which gives the state each block starts in; each candidate line then takes its
-    state from the matching hypothesis.  Member lines are few, so the last window,
-    which points each member at the line its record starts on, runs over members
-    only.
+    ``openers`` are the lines that end inside a quoted field if read from a record start,
+    with ``stays``: would they also end inside if read from inside one.  An opener begins a
+    record unless it lies in one.  In a chain of openers that each come before the last one's
+    closing line, one that stays inside leaves the state inside, and any other one turns it.
     """
-    ends = candidates.where(F.col("last_in_block")).select(
-        "object_id",
-        "block",
-        F.col("after_out").alias("value"),
-        (F.col("after_out") == F.col("after_in")).alias("resets"),
-        (F.col("after_out") & ~F.col("after_in")).cast("int").alias("flip"),
-    )
-    over_blocks = Window.partitionBy("object_id").orderBy("block")
-    counted = ends.withColumn(
-        "flips", F.sum("flip").over(over_blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_object = Window.partitionBy("object_id").orderBy("line_no")
+    apart = F.coalesce(F.col("line_no") > F.lag("close").over(by_object), F.lit(True))
+    chained = (
+        _closing_lines(data, openers, step)
+        .join(openers, ["object_id", "line_no"])
+        .withColumn("apart", apart)
+        .withColumn("run", F.count_if(F.col("apart") | F.col("stays")).over(by_object))
     )
-    entering = counted.select(
+    place = F.row_number().over(Window.partitionBy("object_id", "run").orderBy("line_no"))
+    states = chained.withColumn("inside_after", place % 2 == 1)
+    begins = states.withColumn("begins", F.col("apart") | ~F.lag("inside_after").over(by_object)).where("begins")
+    return begins.select(
         "object_id",
-        "block",
-        _state_after_prefix(
-            over_blocks, F.col("value"), F.col("resets"), F.col("flips"), F.lit(False)
-        ).alias("entering"),
+        F.explode(F.sequence("line_no", "close")).alias("line_no"),
+        F.col("line_no").alias("record_start"),
     )
-    state = candidates.join(entering, ["object_id", "block"]).select(
-        "object_id",
-        "line_no",
-        "o",
-        F.when(F.col("entering"), F.col("before_in")).otherwise(F.col("before_out")).alias("inside"),
-    )
-    members = state.where(F.col("inside") | F.col("o"))
-    by_object = Window.partitionBy("object_id").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return members.select(
-        "object_id",
-        "line_no",
-        F.max(F.when(~F.col("inside"), F.col("line_no"))).over(by_object).alias("record_start"),
-    )
-
-
-def _block_lines(data: DataFrame) -> int:
-    return int(data.sparkSession.conf.get(BLOCK_CONF, str(BLOCK_LINES)))
 
 
 def landing_records(lines: DataFrame) -> DataFrame:
@@ -182,23 +154,26 @@ def landing_records(lines: DataFrame) -> DataFrame:
     Columns: object_id, bucket, object_key, line_no (the record's first line),
     text (lines without CR joined by newline), raw (original lines joined by newline).
 
-    One filter finds the objects in which some line opens a quoted field without closing
-    it.  Lines of all other objects are records as they stand; only the lines of those
-    few objects go through the parser-state windows and the assembly.
+    Lines are records as they stand, but for those from a line that opens a quoted field
+    without closing it to the line that closes it.  ``lines`` is read again to find those
+    lines, so pass it as a scan: narrow it by ``lines_of`` rather than by a join.
     """
     data = data_lines(lines)
     single = data.where(F.col("text") != "").select(*ID_COLUMNS, "line_no", "text", "raw")
-    quoted, seen = materialize(
-        data.where(F.col("text").rlike(OPENS_FROM_START)).select("object_id").distinct(),
-        "objects-with-open-quotes",
-        F.count(F.lit(1)).alias("objects"),
+    text = F.col("text")
+    openers, seen = materialize(
+        data.where(text.contains('"') & text.rlike(OPENS_FROM_START)).select(
+            "object_id", "line_no", text.rlike(OPENS_FROM_INSIDE).alias("stays")
+        ),
+        "open-quotes",
+        F.count(F.lit(1)).alias("lines"),
     )
-    if not seen["objects"]:
+    if not seen["lines"]:
         return single
-    within = data.join(quoted, "object_id", "left_semi")
-    members, _ = materialize(continuation_lines(state_candidates(within, _block_lines(data))), "multi-line-members")
+    step = int(data.sparkSession.conf.get(STEP_CONF, str(FIRST_STEP)))
+    members, _ = materialize(multi_line_members(data, openers, step), "multi-line-members")
     assembled = (
-        within.join(members, ["object_id", "line_no"])
+        data.join(members, ["object_id", "line_no"])
         .groupBy("object_id", "record_start")
         .agg(
             F.first("bucket").alias("bucket"),
@@ -267,11 +242,44 @@ def ranked_artist_records(lines: DataFrame) -> DataFrame:
     header = F.col("header")
     unranked = header == ARTIST_HEADER.removeprefix(",")
     files = headers(lines).where((header == ARTIST_HEADER) | unranked).select("object_id", unranked.alias("unranked"))
-    records = landing_records(lines.join(files, "object_id", "left_semi")).join(files, "object_id")
+    records = landing_records(lines_of(lines, files)).join(files, "object_id")
     text = F.when(F.col("unranked"), F.concat(F.lit(","), "text")).otherwise(F.col("text"))
     return records.withColumn("text", text).drop("unranked")
 
 
+def header_layouts(lines: DataFrame) -> DataFrame:
+    """Where each artist file keeps its columns: object_id and ``places``, one per payload column.
+
+    An artist file's header names every payload column exactly once, in any order and among
+    any others.
+    """
+    names = F.array(*[F.lit(c) for c in PAYLOAD_COLUMNS])
+    fields = headers(lines).select("object_id", all_fields(F.col("header")).alias("names"))
+    once = F.forall(names, lambda c: F.size(F.filter("names", lambda n: n == c)) == 1)
+    return fields.where(once).select(
+        "object_id", F.transform(names, lambda c: (F.array_position("names", c) - 1).cast("int")).alias("places")
+    )
+
+
+def rows_by_header(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Typed payload rows of the records of the files in ``layouts``, by their column names.
+
+    Spark picks the join; ``layouts`` has one small row per file.
+    """
+    fields = records.join(layouts, "object_id").select(
+        *ID_COLUMNS, "line_no", "places", all_fields(F.col("text")).alias("fields")
+    )
+    payload = [f for f in LANDING_SCHEMA.fields if f.name in PAYLOAD_COLUMNS]
+
+    def field(k: int) -> Column:
+        text = F.get("fields", F.get("places", k))
+        return F.when(text != "", text)
+
+    return fields.select(
+        *ID_COLUMNS, "line_no", *[parse_as(field(k), f.dataType).alias(f.name) for k, f in enumerate(payload)]
+    )
+
+
 def artist_file_ids(lines: DataFrame) -> DataFrame:
     """Object ids whose header equals the artist header exactly."""
     return headers(lines).where(F.col("header") == ARTIST_HEADER).select("object_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -32,7 +33,7 @@ def test_schema_mismatch_is_rejected_before_writing(spark):
         store.append_or_create(spark.createDataFrame([(1, "x")], "n int, extra string"), path)
     with pytest.raises(store.SchemaMismatch):
         store.append_or_create(spark.createDataFrame([("1",)], "n string"), path)
-    assert spark.read.parquet(path).count() == 1
+    assert store.read_table(spark, path).count() == 1
 
 
 def test_snapshot_is_independent_of_later_writes(spark):
@@ -41,7 +42,7 @@ def test_snapshot_is_independent_of_later_writes(spark):
     store.append_or_create(spark.createDataFrame([(1,)], "n int"), path)
     store.table_snapshot(spark, path, snap)
     store.append_or_create(spark.createDataFrame([(2,)], "n int"), path)
-    assert [r.n for r in spark.read.parquet(snap).collect()] == [1]
+    assert [r.n for r in store.read_table(spark, snap).collect()] == [1]
     with pytest.raises(ValueError):
         store.table_snapshot(spark, path, path)
 
@@ -50,8 +51,8 @@ def test_replace_refuses_to_read_the_table_it_replaces(spark):
     path = os.path.join(_folder(), "t")
     store.append_or_create(spark.createDataFrame([(1,), (2,)], "n int"), path)
     with pytest.raises(ValueError):
-        store.parquet_overwrite(spark.read.parquet(path).where("n = 1"), path)
-    assert spark.read.parquet(path).count() == 2
+        store.parquet_overwrite(store.read_table(spark, path).where("n = 1"), path)
+    assert store.read_table(spark, path).count() == 2
 
 
 def test_replace_and_restore(spark):
@@ -75,13 +76,98 @@ def test_key_from_file_path(spark):
     assert [r.k for r in df.select(key_from_path(F.col("p"), root).alias("k")).collect()] == ["a b+c.csv", "in/korean_x.csv"]
 
 
-def test_replace_that_stops_half_way_loses_nothing(spark):
+def _numbers(df):
+    return sorted(r.n for r in df.collect())
+
+
+def _frame(spark, *numbers):
+    return spark.createDataFrame([(n,) for n in numbers], "n int")
+
+
+@pytest.mark.parametrize("plain", [True, False])
+def test_replace_that_stops_half_way_loses_nothing(spark, monkeypatch, plain):
     path = os.path.join(_folder(), "t")
-    store.append_or_create(spark.createDataFrame([(1,), (2,)], "n int"), path)
-    # What a process leaves that ends between moving the old contents aside and the new ones in.
-    os.rename(path, path + store.RETIRED + "abc")
-    spark.createDataFrame([(3,)], "n int").write.parquet(path + ".__staging-abc")
-    assert sorted(r.n for r in store.append_or_create(spark.createDataFrame([(4,)], "n int"), path).collect()) == [1, 2, 4]
+    (store.write_new if plain else store.append_or_create)(_frame(spark, 1, 2), path)
+    # A process can end while it writes the new contents, or before it names them.
+    broken = _frame(spark, 3).withColumn("n", F.raise_error(F.lit("made-up fault")).cast("int"))
+    with pytest.raises(Exception, match="made-up fault"):
+        store.replace_contents(broken, path)
+    with monkeypatch.context() as m:
+        m.setattr(store, "_log_entry", lambda *_: (_ for _ in ()).throw(OSError("made-up stop")))
+        with pytest.raises(OSError):
+            store.replace_contents(_frame(spark, 3), path)
+        with pytest.raises(OSError):
+            store.append_or_create(_frame(spark, 3), path)
+    assert _numbers(store.read_table(spark, path)) == [1, 2]
+    assert _numbers(store.append_or_create(_frame(spark, 4), path)) == [1, 2, 4]
+    assert _numbers(store.replace_contents(_frame(spark, 5), path)) == [5]
+
+
+def test_first_load_after_a_move_brings_nothing_back(spark):
+    path = os.path.join(_folder(), "t")
+    store.write_new(_frame(spark, 1, 2), path)
+    assert _numbers(store.replace_contents(_frame(spark, 3), path)) == [3]
+    assert os.listdir(os.path.dirname(path)) == ["t"]
+    os.rename(path, path + "_moved")
+    assert store.read_table(spark, path) is None
+    assert _numbers(store.append_or_create(_frame(spark, 9), path)) == [9]
+    assert _numbers(store.read_table(spark, path + "_moved")) == [3]
+
+
+def test_old_versions_do_not_pile_up(spark):
+    path = os.path.join(_folder(), "t")
+    for n in range(5):
+        store.replace_contents(_frame(spark, n), path)
+    old = store.replaced_folders(spark, path)
+    assert len(old) == 1 and not {*old} & {*store.current_folders(spark, path)}
+    shutil.rmtree(old[0].removeprefix("file:"))
+    assert _numbers(store.read_table(spark, path)) == [4] and store.replaced_folders(spark, path) == []
+
+
+def test_rewrite_keeps_loads_that_end_meanwhile(spark):
+    path = os.path.join(_folder(), "t")
+    store.append_or_create(_frame(spark, 1, 2), path)
+
+    def change(rows):
+        store.append_or_create(_frame(spark, 7), path)
+        return rows.where("n = 2")
+
+    assert _numbers(store.rewrite(spark, path, change)) == [2, 7]
+
+
+def test_second_of_two_replaces_fails(spark):
+    path = os.path.join(_folder(), "t")
+    store.append_or_create(_frame(spark, 1), path)
+
+    def change(rows):
+        store.replace_contents(_frame(spark, 8), path)
+        return rows
+
+    with pytest.raises(store.ConcurrentReplace):
+        store.rewrite(spark, path, change)
+    assert _numbers(store.read_table(spark, path)) == [8]
+
+
+def test_widened_table_takes_narrow_batches(spark):
+    path = os.path.join(_folder(), "t")
+    store.append_or_create(spark.createDataFrame([(1 << 40,)], "n long"), path)
+    assert _numbers(store.append_or_create(_frame(spark, 1), path)) == [1, 1 << 40]
+
+
+def test_compacting_arranges_rows_for_skipping(spark):
+    path = os.path.join(_folder(), "t")
+    # Made-up categories that a folder name could not tell apart or keep.
+    names = ["", "007", "7", " korean", "Korean", "a/b=c%20", "\u00e9", "e\u0301", None]
+    for k in range(3):
+        store.append_or_create(spark.createDataFrame([(n, k) for n in names], "c string, k int"), path)
+    before = sorted(map(str, store.read_table(spark, path).collect()))
+    out = store.compact(spark, path, ["c", "k"], file_bytes=3000)
+    assert sorted(map(str, out.collect())) == before
+    files = out.select("c", F.input_file_name().alias("f")).groupBy("f").agg(F.min("c"), F.max("c")).collect()
+    spans = sorted((lo, hi) for _, lo, hi in files if lo is not None)
+    assert 1 < len(files) < 9 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    store.append_or_create(spark.createDataFrame([("x", 1)], "c string, k int"), path)
+    assert store.read_table(spark, path).count() == len(before) + 1
 
 
 def test_half_loaded_table_is_found_and_restored(spark):
@@ -94,7 +180,7 @@ def test_half_loaded_table_is_found_and_restored(spark):
     bad = spark.createDataFrame([(3,)], "n int").withColumn("n", F.raise_error(F.lit("x")).cast("int"))
     with pytest.raises(Exception, match="x"):
         store.load_parts([spark.createDataFrame([(3,)], "n int"), bad], path)
-    assert spark.read.parquet(path).count() == 3
+    assert store.read_table(spark, path).count() == 3
     assert [r.n for r in store.restore_if_interrupted(spark, path, snap).collect()] == [1]
     assert store.restore_if_interrupted(spark, path, snap).count() == 1
 
