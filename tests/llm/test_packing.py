@@ -46,3 +46,19 @@ def test_round_trip(spark):
         assert sum(n for _, n in places) <= 1024
     assert len(sequences) <= 1.05 * sum(r.length for r in got) / 1024 + 1
     assert P.pack(spark.createDataFrame([], "doc_id long, text string"), definition).count() == 0
+
+
+def test_very_long_blanks_before_a_letter():
+    import os
+    import time
+
+    from tokenizers import Tokenizer
+
+    from lander.llm.tokens import Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain = Encoder(open(path).read()), Tokenizer.from_file(path)
+    for blank in " \t\n":
+        text, start = "a" + blank * 2_000_000 + "b", time.time()
+        assert encoder.ids(text).tolist() == encoder.plain_ids(text) == plain.encode(text, add_special_tokens=False).ids
+        assert time.time() - start < 60
