@@ -9,7 +9,10 @@ order, so the most-significant-digit passes deal suffixes out instead of sorting
    run.  One row per run goes to the bucket of that digit, with a digest of all the run's
    strings.  Runs that agree as a whole are settled: the smallest id keeps them.
 2. Only where a bucket holds different runs can they agree in part.  One copy of each of
-   those runs deals out its suffixes one by one, by their full ``LENGTH`` bytes.
+   those runs goes on to the next pass, which does the same with 32-byte digits.  Common
+   phrases end there, as the text around them differs.
+3. What still meets a different run deals out its suffixes one by one, by their full
+   ``LENGTH`` bytes.
 
 Matches are by 64-bit digests.  Defined cases: null and short texts lose nothing; rows
 without an id neither lose nor claim anything; rows that share an id don't remove each
@@ -29,7 +32,7 @@ from lander.session import materialize
 from lander.sources.tables import read_table
 
 LENGTH = 50
-DIGIT = 16
+DIGITS = (16, 32)
 #: Longer texts are worked on in parts of so many bytes.
 PART = 1 << 22
 ROWS_AT_ONCE = 200_000
@@ -40,17 +43,17 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _digests(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of the ``LENGTH`` and of the ``DIGIT`` bytes from each position on.
+def _digests(data: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Digests of the ``LENGTH`` bytes, and of each of the ``DIGITS``, from each position on.
 
     Those of 1, 2, 4, ... bytes are each made from the ones before; ``LENGTH`` bytes are
     put together from them.
     """
-    strings, digits, done, width = None, None, 0, 1
+    strings, digits, done, width = None, [], 0, 1
     step = data.astype(np.uint64) + np.uint64(1)
     while width <= LENGTH:
-        if width == DIGIT:
-            digits = step
+        if width in DIGITS:
+            digits.append(step)
         if LENGTH & width:
             part = step[done:]
             strings = part if strings is None else _mix(strings[: len(part)] * np.uint64(0x9E3779B97F4A7C15) + part)
@@ -70,44 +73,64 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """By part of the text: string digests, and each run's first position, digit and digest."""
+class Runs:
+    """The runs of one digit length in a part of a text: first positions, digits and digests."""
+
+    def __init__(self, strings: np.ndarray, digits: np.ndarray, width: int):
+        digits = _least(digits, LENGTH - width + 1)
+        self.first = np.append(0, np.flatnonzero(digits[1:] != digits[:-1]) + 1)
+        self.digits = digits[self.first]
+        self.digests = _mix(np.add.reduceat(_mix(strings + digits), self.first))
+        self.sizes = np.diff(np.append(self.first, len(strings)))
+
+    def starts_in(self, digests: np.ndarray) -> np.ndarray:
+        """Which positions lie in runs with one of these digests."""
+        return np.repeat(np.isin(self.digests.view(np.int64), digests), self.sizes)
+
+
+def runs(text: str | None) -> Iterator[tuple[np.ndarray, list[Runs]]]:
+    """By part of the text: string digests, and the runs of each digit length."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     for start in range(0, len(data) - LENGTH + 1, PART):
-        part = data[start : start + PART + LENGTH - 1]
-        strings, digits = _digests(part)
-        digits = _least(digits, LENGTH - DIGIT + 1)
-        first = np.append(0, np.flatnonzero(digits[1:] != digits[:-1]) + 1)
-        yield strings, first, digits[first], _mix(np.add.reduceat(_mix(strings + digits), first))
+        strings, digits = _digests(data[start : start + PART + LENGTH - 1])
+        yield strings, [Runs(strings, d, width) for d, width in zip(digits, DIGITS)]
 
 
 def _numbered(ids: list[int], found: list[np.ndarray], name: str) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": np.repeat(ids, [len(f) for f in found]), name: np.concatenate(found).view(np.int64)})
 
 
-def _run_rows(docs: DataFrame) -> DataFrame:
+def _run_rows(docs: DataFrame, level: int) -> DataFrame:
+    """The runs of a digit length; after the first, those that touch a run listed in ``partial``."""
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 some = batch.iloc[start : start + 500]
-                found = [(i, d, r) for i, t in zip(some.doc_id, some.text) for _, _, d, r in runs(t)]
-                if found:
-                    ids, digits, digests = zip(*found)
+                ids, digits, digests = [], [], []
+                for i, text, partial in zip(some.doc_id, some.text, some.partial):
+                    for _, levels in runs(text):
+                        own, keep = levels[level], slice(None)
+                        if level:
+                            keep = np.logical_or.reduceat(levels[level - 1].starts_in(partial), own.first)
+                        ids.append(i)
+                        digits.append(own.digits[keep])
+                        digests.append(own.digests[keep])
+                if ids:
                     yield _numbered(ids, digits, "digit").assign(run=np.concatenate(digests).view(np.int64))
 
-    return docs.mapInPandas(deal, "doc_id long, digit long, run long")
+    return docs.select("doc_id", "text", "partial").mapInPandas(deal, "doc_id long, digit long, run long")
 
 
 def _string_rows(docs: DataFrame) -> DataFrame:
-    """The string digests of the runs listed in ``partial``."""
+    """The string digests of the last pass's runs listed in ``partial``."""
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, found, size = [], [], 0
         for batch in batches:
             for i, text, partial in zip(batch.doc_id, batch.text, batch.partial):
-                for strings, first, _, run in runs(text):
-                    own = np.isin(run.view(np.int64), partial)
-                    found.append(strings[np.repeat(own, np.diff(np.append(first, len(strings))))])
+                for strings, levels in runs(text):
+                    found.append(strings[levels[-1].starts_in(partial)])
                     ids.append(i)
                     size += len(found[-1])
                 if size >= ROWS_AT_ONCE:
@@ -119,15 +142,15 @@ def _string_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "partial").mapInPandas(deal, "doc_id long, string long")
 
 
-def covered(text: str | None, whole: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text's bytes, and which of them belong to the listed runs or strings."""
+def covered(text: str | None, whole: list[np.ndarray], strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text's bytes, and which of them belong to the listed runs of each pass or strings."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     edge = np.zeros(len(data) + 1, np.int32)
     at = 0
-    for digests, first, _, run in runs(text):
-        hit = np.repeat(np.isin(run.view(np.int64), whole), np.diff(np.append(first, len(digests))))
-        if len(strings):
-            hit |= np.isin(digests.view(np.int64), strings)
+    for digests, levels in runs(text) if len(strings) or any(map(len, whole)) else ():
+        hit = np.isin(digests.view(np.int64), strings)
+        for level, own in zip(levels, whole):
+            hit |= level.starts_in(own)
         starts = np.flatnonzero(hit) + at
         edge[starts] += 1
         edge[starts + LENGTH] -= 1
@@ -135,13 +158,11 @@ def covered(text: str | None, whole: np.ndarray, strings: np.ndarray) -> tuple[n
     return data, np.cumsum(edge[:-1]) > 0
 
 
-def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept): what each document keeps, as bytes."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+def _marks(rows: DataFrame) -> DataFrame:
+    """Per document: runs that an earlier one holds as a whole, and those that may agree in part."""
     same, bucket = Window.partitionBy("digit", "run"), Window.partitionBy("digit")
     dealt = (
-        _run_rows(docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)))
-        .repartition("digit")
+        rows.repartition("digit")
         .withColumns({
             "first": F.min("doc_id").over(same),
             "mixed": F.min("run").over(bucket) != F.max("run").over(bucket),
@@ -156,27 +177,38 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         ),
         "repeated-runs",
     )
-    strings = _string_rows(docs.join(marks.where(F.size("partial") > 0), "doc_id"))
+    return marks
+
+
+def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept): what each document keeps, as bytes."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    long = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    found, due = docs, long.withColumn("partial", F.lit(None).cast("array<long>"))
+    for level in range(len(DIGITS)):
+        marks = _marks(_run_rows(due, level))
+        found = found.join(marks.select("doc_id", F.col("whole").alias(f"whole_{level}")), "doc_id", "left")
+        due = long.join(marks.where(F.size("partial") > 0).select("doc_id", "partial"), "doc_id")
     repeated, _ = materialize(
-        strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("string")))
+        _string_rows(due).withColumn("first", F.min("doc_id").over(Window.partitionBy("string")))
         .where(F.col("first") < F.col("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_set("string").alias("strings")),
         "repeated-strings",
     )
+    wholes = [f"whole_{level}" for level in range(len(DIGITS))]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = np.zeros(0, np.int64)
         for batch in batches:
             rows = []
-            for i, t, whole, own in zip(batch.doc_id, batch.text, batch.whole, batch.strings):
-                data, gone = covered(t, none if whole is None else whole, none if own is None else own)
+            for i, t, own, *whole in zip(batch.doc_id, batch.text, batch.strings, *[batch[w] for w in wholes]):
+                data, gone = covered(t, [none if w is None else w for w in whole], none if own is None else own)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 rows.append((i, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = docs.join(marks.select("doc_id", "whole"), "doc_id", "left").join(repeated, "doc_id", "left")
-    return found.select("doc_id", "text", "whole", "strings").mapInPandas(
+    return found.join(repeated, "doc_id", "left").select("doc_id", "text", "strings", *wholes).mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

@@ -8,8 +8,9 @@ of its symbols left out, and no pair within the distance is missed.
 
 Documents that share such a key form a block.  Its pairs are not all compared:
 
-1. Each document is compared with one leader of its blocks, then, where classes still differ,
-   with the leaders by another order.  What links falls into one class.
+1. A block's leader is the document that meets most others over all blocks, as the original
+   of many copies does.  Each document is compared with its foremost leader, then with its
+   other ones, then with leaders picked by chance.  What links falls into one class.
 2. Only pairs of different classes are left to compare.  Every link between classes is found;
    links within one add nothing.
 
@@ -176,8 +177,11 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     single = own.where(F.col("doc_id") == F.col("first"))
     entries = _entries(single)
     # Counting before joining lets a key that very many documents share shrink on the way.
-    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
-    blocks, _ = materialize(entries.join(crowded, "key"), "signature-blocks")
+    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared, _ = materialize(entries.join(crowded, "key"), "signature-blocks")
+    # Copies of one text differ less from it than from each other, so it meets most of them.
+    company = shared.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    blocks, _ = materialize(shared.drop("size").join(company, "doc_id"), "signature-blocks")
 
     same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     links, tried = [], []
@@ -201,11 +205,13 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     def ordered(one: Column, other: Column) -> list[Column]:
         return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    for order in (F.col("doc_id"), F.xxhash64("doc_id")):
-        lead = placed.groupBy("key").agg(F.min_by(F.struct("doc_id", "n", "class"), order).alias("lead"))
+    by_company, by_chance = F.struct("company", "doc_id"), F.struct(F.xxhash64("doc_id"))
+    for order, all_leaders in ((by_company, False), (by_company, True), (by_chance, True)):
+        lead = placed.groupBy("key").agg(F.max_by(F.struct("company", "doc_id", "n", "class"), order).alias("lead"))
         led = placed.join(lead, "key").where((F.col("class") != F.col("lead.class")) & _sizes_fit(F.col("n"), F.col("lead.n")))
-        nearest = led.groupBy("doc_id").agg(F.min("lead.doc_id").alias("lead_id"))
-        compare(nearest.select(*ordered(F.col("doc_id"), F.col("lead_id"))).distinct())
+        if not all_leaders:
+            led = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
+        compare(led.select(*ordered(F.col("doc_id"), F.col("lead.doc_id"))).distinct())
         placed = place()
     x, y = placed.alias("x"), placed.alias("y")
     apart = x.join(

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -81,15 +82,18 @@ class Aligner:
         if not rows:
             return found, np.zeros(0, np.int64)
         n_a, n_b = (np.array([len(x) for x in ids]) for ids in (a_ids, b_ids))
-        a, b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
         # All texts stand one after the other, so their offsets never meet.
         a_ends, b_ends = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         text_ends = a_ends[np.cumsum(n_a) - 1]
-        groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        ends = np.concatenate([a_ends, b_ends])
+        ends.sort(kind="stable")
+        twice = ends[1:] == ends[:-1]
+        groups = ends[1:][twice]
         # Between two neighbouring ends of either side lies one pair of overlapping tokens.
-        cuts = np.union1d(a_ends, b_ends)
+        cuts = ends[np.append(True, ~twice)]
         links = a[np.searchsorted(a_ends, cuts)] * len(self.b.tokens) + b[np.searchsorted(b_ends, cuts)]
-        counts = [np.diff(np.searchsorted(ends, text_ends, "right"), prepend=0) for ends in (groups, cuts)]
+        counts = [np.diff(np.searchsorted(x, text_ends, "right"), prepend=0) for x in (groups, cuts)]
         found.loc[rows, MEASURES] = np.column_stack([n_a, n_b, *counts])
         found.loc[rows, "groups_sha256"] = self._digests(a, b, a_ends, b_ends, groups, np.cumsum(n_a + n_b))
         return found, links
