@@ -190,9 +190,15 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the least id."""
+    """``docs`` with one document of each near-duplicate class: the one with the least id.
+
+    Of several rows with that id, one stays.
+    """
     others = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 AND doc_id IS NOT NULL").select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

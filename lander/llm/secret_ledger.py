@@ -25,6 +25,7 @@ from lander.session import work_dir
 from lander.sources import tables
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+STORED_SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ BASE_RULES = (
 
 MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 40, hints=("private key-----",)),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30, hints=("eyj",)),
+    # Starting only after another character keeps long runs of token characters from being read again and again.
+    Rule("signed_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30, version=2, hints=("eyj",)),
     Rule("url_login", r"://[^\s/:@]+:([^\s/:@]+)@", 3, 1, hints=("://",)),
     Rule("service_key", r"\b(?:gh[pousr]_|xox[abprs]-|AIza)[A-Za-z0-9_-]+", 20,
          hints=("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xox", "aiza")),
@@ -70,17 +72,17 @@ RULES = BASE_RULES + MORE_RULES
 def find_spans(text: str, due: set[str], rules: tuple[Rule, ...], compiled: list[re.Pattern]) -> list[dict]:
     """Spans in ``text`` of those rules whose id is in ``due``."""
     found, low = [], text.lower()
-    for rank, (rule, pattern) in enumerate(zip(rules, compiled)):
+    for rule, pattern in zip(rules, compiled):
         if rule.id not in due or rule.hints and not any(h in low for h in rule.hints):
             continue
         for m in pattern.finditer(text):
             if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                found.append({"start": m.start(), "rank": rank, "end": m.end(), "kind": rule.kind})
+                found.append({"start": m.start(), "end": m.end(), "kind": rule.kind})
     return found
 
 
 def _scan(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = [re.compile(r.pattern, re.ASCII | (re.IGNORECASE if r.ignore_case else 0)) for r in rules]
@@ -94,7 +96,7 @@ def _scan(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
                 ["blob", "rules", "spans"],
             )
 
-    return contents.select("_blob", "text", "due").mapInArrow(run, f"blob binary, rules array<string>, spans {SPANS}")
+    return contents.select("_blob", "text", "due").mapInArrow(run, f"blob binary, rules array<string>, spans {STORED_SPANS}")
 
 
 def scan_versions(
@@ -121,7 +123,12 @@ def scan_versions(
     table = append_or_create(_scan(due.where(F.size("due") > 0), rules), ledger)
     # Spans that older versions of a rule left in the ledger don't count.
     ids = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.id)])
-    ours = F.filter("spans", lambda s: F.array_contains("rules", F.element_at(ids, s["kind"])))
+    valid = F.filter("spans", lambda s: F.array_contains("rules", F.element_at(ids, s["kind"])))
+    # A span's rank is its rule's place in today's list, whatever it was when the span was found.
+    ranks = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
+    ours = F.transform(
+        valid, lambda s: F.struct(s["start"].alias("start"), F.element_at(ranks, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
+    )
     found = (
         table.where(F.size("spans") > 0)
         .select(F.col("blob").alias("_blob"), ours.alias("spans"))

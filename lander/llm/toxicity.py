@@ -31,7 +31,11 @@ BUCKETS = 1 << 15
 DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
-LEAST_DOCS = 30
+#: Words count if so many of the sampled texts hold them, and at least so large a share.
+LEAST_DOCS = 5
+LEAST_SHARE = 0.01
+#: A language's own cut weighs as much as that of all at so many checked rows.
+EVEN_ROWS = 50
 START = 1e-4
 EPOCHS = 8
 CHUNK_WORDS = 1 << 17
@@ -168,7 +172,7 @@ def train(docs: list[np.ndarray], toxic: np.ndarray) -> Network:
     counts = np.zeros(BUCKETS, np.int32)
     for d in docs:
         counts[np.unique(d)] += 1
-    net, rng = Network(counts >= LEAST_DOCS), np.random.default_rng(11)
+    net, rng = Network(counts >= max(LEAST_DOCS, LEAST_SHARE * len(docs))), np.random.default_rng(11)
     fit = np.flatnonzero(~check)
     for _ in range(EPOCHS):
         rng.shuffle(fit)
@@ -179,8 +183,9 @@ def train(docs: list[np.ndarray], toxic: np.ndarray) -> Network:
     common = best_cut(logits, toxic[rest], 0.0)
     for lang in range(len(net.shift)):
         own = langs == lang
-        # A language with few checked rows leans on the cut of all.
-        net.shift[lang] = best_cut(logits[own], toxic[rest][own], common) if own.sum() >= 100 else common
+        # The fewer checked rows a language has, the more it leans on the cut of all.
+        weight = own.sum() / (own.sum() + EVEN_ROWS)
+        net.shift[lang] = weight * best_cut(logits[own], toxic[rest][own], common) + (1 - weight) * common
     return net
 
 

@@ -61,5 +61,11 @@ def test_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted({c for _, c in got.values()})
 
 
+def test_repeated_rows_leave_one(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, "x"), (None, "y"), (None, "y")]
+    kept = J.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 3]
+
+
 def test_empty_table(spark):
     assert J.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
