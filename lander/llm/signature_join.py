@@ -11,8 +11,9 @@ Documents that share such a key form a block.  Its pairs are not all compared:
 1. A block's leader is the document that meets most others over all blocks, as the original
    of many copies does.  Each document is compared with its foremost leader, then with its
    other ones, then with leaders picked by chance.  What links falls into one class.
-2. Only pairs of different classes are left to compare.  Every link between classes is found;
-   links within one add nothing.
+2. Only pairs of different classes are left to compare.  As a crowded block can hold very many
+   of them, those that share none of their rarest n-grams are passed over: they can't overlap
+   enough.  Every link between classes is found; links within one add nothing.
 
 Pairs within the distance are confirmed on the n-gram sets of their whole texts.
 
@@ -29,7 +30,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lander.ml.components import components
@@ -167,6 +168,43 @@ def _sizes_fit(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
+def _rare_meetings(docs: DataFrame, left: DataFrame) -> DataFrame:
+    """(x, y): documents of different classes that share one of their rarest n-grams.
+
+    With all n-grams in one order, rarest first, two sets that overlap enough meet within
+    their first few, and the places where they meet bound their overlap.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles = Shingles()
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                some = batch.iloc[start : start + 200]
+                sets = [shingles.of(text) for text in some.text]
+                yield some[["doc_id", "n", "class"]].loc[some.index.repeat([len(s) for s in sets])].assign(
+                    gram=np.concatenate(sets).view(np.int64)
+                )
+
+    grams, _ = materialize(
+        docs.join(left, "doc_id").select("doc_id", "n", "class", "text")
+        .mapInPandas(run, "doc_id long, n long, class long, gram long").distinct(),
+        "ngrams-left",
+    )
+    rarity = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("spread", "gram")) - 1
+    # N-grams of one document alone come first in the order and meet nothing.
+    alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    front = (
+        grams.join(rarity, "gram").withColumn("at", place + alone)
+        .where(F.col("at") <= F.col("n") - F.ceil(PERCENT * F.col("n") / 100))
+        .select("doc_id", "n", "class", "gram", "at")
+    )
+    x, y = front.alias("x"), front.alias("y")
+    enough = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) * (100 + PERCENT) >= PERCENT * (F.col("x.n") + F.col("y.n"))
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") < F.col("y.class")) & enough)
+    return met.select(F.col("x.doc_id").alias("x"), F.col("y.doc_id").alias("y"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -213,14 +251,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
             led = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
         compare(led.select(*ordered(F.col("doc_id"), F.col("lead.doc_id"))).distinct())
         placed = place()
-    x, y = placed.alias("x"), placed.alias("y")
-    apart = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.class") < F.col("y.class"))
-        & _sizes_fit(F.col("x.n"), F.col("y.n")),
-    )
-    compare(apart.select(*ordered(F.col("x.doc_id"), F.col("y.doc_id"))).distinct())
+    compare(_rare_meetings(docs, placed.select("doc_id", "n", "class").distinct()).select(*ordered(F.col("x"), F.col("y"))).distinct())
     found = components(reduce(DataFrame.unionAll, [*links, same])).withColumnRenamed("node", "doc_id")
     return signed.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
