@@ -6,9 +6,11 @@ import contextlib
 import io
 
 from lander.jobs import objects, reconcile, scans, table
+from lander.operators.notices import resolve_records
 from lander.plans.loads import latest_version_id, object_lines
 from lander.sources import tables
-from lander.sources.landing import landing_records, typed_rows
+from lander.sources.landing import landing_records, lines_of, typed_rows
+from lander.sources.notifications import notification_records
 
 
 def plan(df) -> str:
@@ -47,3 +49,10 @@ def test_audits_aggregate_map_side(spark, root):
     assert text.count("HashAggregate") >= 2
     text = plan(objects.latest_object_version(spark, root))
     assert "partial_max_by" in text
+
+
+def test_wanted_objects_are_worked_out_once(spark, root):
+    named = resolve_records(notification_records(tables.notification_messages(spark, root)), tables.landing_objects(spark, root))
+    text = plan(typed_rows(landing_records(lines_of(tables.landing_lines(spark, root), named))))
+    assert "from_json" not in text and "landing_objects" not in text
+    assert "GreaterThanOrEqual(object_id" in text
