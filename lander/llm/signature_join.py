@@ -9,8 +9,8 @@ of its symbols left out, and no pair within the distance is missed.
 Documents that share such a key form a block.  Its pairs are not all compared:
 
 1. A block's leader is the document that meets most others over all blocks, as the original
-   of many copies does.  Each document is compared with its foremost leader, then with its
-   other ones, then with leaders picked by chance.  What links falls into one class.
+   of many copies does.  Each document is compared with its foremost leader.  What links
+   falls into one class.
 2. Only pairs of different classes are left to compare.  As a crowded block can hold very many
    of them, those that share none of their rarest n-grams are passed over: they can't overlap
    enough.  Every link between classes is found; links within one add nothing.
@@ -25,7 +25,6 @@ an id count as one document; rows without an id get no component; extra columns
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -222,37 +221,27 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     blocks, _ = materialize(shared.drop("size").join(company, "doc_id"), "signature-blocks")
 
     same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    links, tried = [], []
-    placed = blocks.withColumn("class", F.col("doc_id"))
 
-    def compare(pairs: DataFrame) -> None:
-        """Confirm the pairs that were not compared before."""
-        for before in tried:
-            pairs = pairs.join(before, ["a", "b"], "left_anti")
+    def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+        x, y = F.col(one), F.col(other)
+        return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+
+    def links_of(pairs: DataFrame) -> DataFrame:
         close, _ = materialize(_close(pairs, single), "close-signatures")
-        tried.append(close)
-        links.append(materialize(_confirmed(close, docs), "signature-links")[0])
-
-    def place() -> DataFrame:
-        """Blocks with each document's class, without those that lie in one class."""
-        classes = components(reduce(DataFrame.unionAll, links)).withColumnRenamed("node", "doc_id")
-        now = blocks.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id")).drop("component")
-        mixed = now.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-        return materialize(now.join(mixed.select("key"), "key"), "mixed-blocks")[0]
-
-    def ordered(one: Column, other: Column) -> list[Column]:
-        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
-
-    by_company, by_chance = F.struct("company", "doc_id"), F.struct(F.xxhash64("doc_id"))
-    for order, all_leaders in ((by_company, False), (by_company, True), (by_chance, True)):
-        lead = placed.groupBy("key").agg(F.max_by(F.struct("company", "doc_id", "n", "class"), order).alias("lead"))
-        led = placed.join(lead, "key").where((F.col("class") != F.col("lead.class")) & _sizes_fit(F.col("n"), F.col("lead.n")))
-        if not all_leaders:
-            led = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
-        compare(led.select(*ordered(F.col("doc_id"), F.col("lead.doc_id"))).distinct())
-        placed = place()
-    compare(_rare_meetings(docs, placed.select("doc_id", "n", "class").distinct()).select(*ordered(F.col("x"), F.col("y"))).distinct())
-    found = components(reduce(DataFrame.unionAll, [*links, same])).withColumnRenamed("node", "doc_id")
+        return materialize(_confirmed(close, docs), "signature-links")[0]
+
+    lead = blocks.groupBy("key").agg(F.max(F.struct("company", "doc_id", "n")).alias("lead"))
+    led = blocks.join(lead, "key").where((F.col("doc_id") != F.col("lead.doc_id")) & _sizes_fit(F.col("n"), F.col("lead.n")))
+    foremost = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
+    first_links = links_of(ordered(foremost, "doc_id", "lead.doc_id"))
+
+    classes = components(first_links).withColumnRenamed("node", "doc_id")
+    placed = blocks.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id"))
+    # Blocks that lie in one class have nothing left to find.
+    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    left, _ = materialize(placed.join(mixed.select("key"), "key").select("doc_id", "n", "class").distinct(), "documents-left")
+    links = first_links.unionAll(links_of(ordered(_rare_meetings(docs, left), "x", "y")))
+    found = components(links.unionAll(same)).withColumnRenamed("node", "doc_id")
     return signed.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
