@@ -21,7 +21,7 @@ other's text; matches never cross documents; extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -88,12 +88,12 @@ class Runs:
         return np.repeat(np.isin(self.digests.view(np.int64), digests), self.sizes)
 
 
-def runs(text: str | None) -> Iterator[tuple[np.ndarray, list[Runs]]]:
-    """By part of the text: string digests, and the runs of each digit length."""
+def runs(text: str | None, levels: Iterable[int]) -> Iterator[tuple[np.ndarray, dict[int, Runs]]]:
+    """By part of the text: string digests, and the runs of the digit lengths asked for."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     for start in range(0, len(data) - LENGTH + 1, PART):
         strings, digits = _digests(data[start : start + PART + LENGTH - 1])
-        yield strings, [Runs(strings, d, width) for d, width in zip(digits, DIGITS)]
+        yield strings, {level: Runs(strings, digits[level], DIGITS[level]) for level in levels}
 
 
 def _numbered(ids: list[int], found: list[np.ndarray], name: str) -> pd.DataFrame:
@@ -109,7 +109,7 @@ def _run_rows(docs: DataFrame, level: int) -> DataFrame:
                 some = batch.iloc[start : start + 500]
                 ids, digits, digests = [], [], []
                 for i, text, partial in zip(some.doc_id, some.text, some.partial):
-                    for _, levels in runs(text):
+                    for _, levels in runs(text, range(max(level - 1, 0), level + 1)):
                         own, keep = levels[level], slice(None)
                         if level:
                             keep = np.logical_or.reduceat(levels[level - 1].starts_in(partial), own.first)
@@ -124,13 +124,14 @@ def _run_rows(docs: DataFrame, level: int) -> DataFrame:
 
 def _string_rows(docs: DataFrame) -> DataFrame:
     """The string digests of the last pass's runs listed in ``partial``."""
+    last = len(DIGITS) - 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, found, size = [], [], 0
         for batch in batches:
             for i, text, partial in zip(batch.doc_id, batch.text, batch.partial):
-                for strings, levels in runs(text):
-                    found.append(strings[levels[-1].starts_in(partial)])
+                for strings, levels in runs(text, [last]):
+                    found.append(strings[levels[last].starts_in(partial)])
                     ids.append(i)
                     size += len(found[-1])
                 if size >= ROWS_AT_ONCE:
@@ -147,10 +148,11 @@ def covered(text: str | None, whole: list[np.ndarray], strings: np.ndarray) -> t
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     edge = np.zeros(len(data) + 1, np.int32)
     at = 0
-    for digests, levels in runs(text) if len(strings) or any(map(len, whole)) else ():
+    used = [level for level, own in enumerate(whole) if len(own)]
+    for digests, levels in runs(text, used) if len(strings) or used else ():
         hit = np.isin(digests.view(np.int64), strings)
-        for level, own in zip(levels, whole):
-            hit |= level.starts_in(own)
+        for level in used:
+            hit |= levels[level].starts_in(whole[level])
         starts = np.flatnonzero(hit) + at
         edge[starts] += 1
         edge[starts + LENGTH] -= 1

@@ -48,10 +48,10 @@ def test_matches_plain_search(spark):
 def test_long_texts_in_parts(spark):
     # Parts of a few bytes, so that every text has several.
     text = "".join(random.Random(3).choice("abc") for _ in range(3000))
-    whole = [s for s, *_ in R.runs(text)][0].tolist()
+    whole = [s for s, *_ in R.runs(text, [])][0].tolist()
     before, R.PART = R.PART, 100
     try:
-        assert [x for s, *_ in R.runs(text) for x in s.tolist()] == whole
+        assert [x for s, *_ in R.runs(text, []) for x in s.tolist()] == whole
     finally:
         R.PART = before
 
