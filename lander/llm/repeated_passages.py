@@ -166,9 +166,12 @@ def _marks(rows: DataFrame) -> DataFrame:
     dealt = (
         rows.repartition("digit")
         .withColumns({
-            "first": F.min("doc_id").over(same),
+            "shared": F.min("doc_id").over(bucket) != F.max("doc_id").over(bucket),
             "mixed": F.min("run").over(bucket) != F.max("run").over(bucket),
         })
+        # Most buckets hold runs of one document, which has nothing to lose there.
+        .where("shared")
+        .withColumn("first", F.min("doc_id").over(same))
         .withColumn("settled", F.col("first") < F.col("doc_id"))
         .where(F.col("settled") | F.col("mixed"))
     )
