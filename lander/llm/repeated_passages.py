@@ -39,28 +39,37 @@ ROWS_AT_ONCE = 200_000
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(29))
+    """Spread each value's bits over all 64, in place."""
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(29)
+    return h
 
 
 def _digests(data: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Digests of the ``LENGTH`` bytes, and of each of the ``DIGITS``, from each position on.
 
     Those of 1, 2, 4, ... bytes are each made from the ones before; ``LENGTH`` bytes are
-    put together from them.
+    put together from them.  Up to eight bytes fit into a value as they are.
     """
     strings, digits, done, width = None, [], 0, 1
-    step = data.astype(np.uint64) + np.uint64(1)
-    while width <= LENGTH:
+    step = data.astype(np.uint64)
+    while True:
         if width in DIGITS:
             digits.append(step)
         if LENGTH & width:
             part = step[done:]
             strings = part if strings is None else _mix(strings[: len(part)] * np.uint64(0x9E3779B97F4A7C15) + part)
             done += width
-        step = _mix(step[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + step[width:])
+        if 2 * width > LENGTH:
+            return strings, digits
+        if width < 8:
+            step = step[:-width] | (step[width:] << np.uint64(8 * width))
+        else:
+            step = _mix(step[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + step[width:])
         width *= 2
-    return strings, digits
+        if width == 8:
+            step = _mix(step)
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
