@@ -14,6 +14,9 @@ Documents that share such a key form a block.  Its pairs are not all compared:
 2. Only pairs of different classes are left to compare.  As a crowded block can hold very many
    of them, those that share none of their rarest n-grams are passed over: they can't overlap
    enough.  Every link between classes is found; links within one add nothing.
+3. Each document is first compared with the few others whose signatures differ least from its
+   own.  That joins most copies of a large group to its class, and only what still lies in
+   different classes is compared after it.
 
 Pairs within the distance are confirmed on the n-gram sets of their whole texts.
 
@@ -42,6 +45,8 @@ BITS = 16
 HASHES = 64
 DISTANCE = 30
 CHUNK = 4
+#: Others of the least distance that each document is compared with before all the rest.
+NEAREST = 4
 #: N-grams hashed at once, which bounds the memory of a long text.
 AT_ONCE = 4096
 CACHED_WORDS = 300_000
@@ -124,19 +129,24 @@ def _entries(signed: DataFrame) -> DataFrame:
     return signed.select("doc_id", "n", "signature").mapInPandas(run, "key long, doc_id long, n long")
 
 
-def _close(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures differ in at most ``DISTANCE`` symbols."""
-    own = signed.select("doc_id", "signature")
-    both = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("signature").alias("x")), "a").join(
-        own.select(F.col("doc_id").alias("b"), F.col("signature").alias("y")), "b"
-    )
+def _close(pairs: DataFrame) -> DataFrame:
+    """``apart``, the symbols in which the signatures ``x`` and ``y`` differ, where these are few enough."""
+    kept = pairs.drop("x", "y").schema
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(len(batch), HASHES) for c in "xy")
-            yield batch.loc[(x != y).sum(axis=1) <= DISTANCE, ["a", "b"]]
+            apart = (x != y).sum(axis=1)
+            yield batch.drop(columns=["x", "y"]).assign(apart=apart)[apart <= DISTANCE]
+
+    return pairs.mapInPandas(run, kept.add("apart", "long"))
 
-    return both.mapInPandas(run, "a long, b long")
+
+def _nearest(close: DataFrame) -> DataFrame:
+    """Of the pairs (a, b) of each document the few whose signatures differ least."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("apart", "a", "b"))
+    ends = close.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("doc_id"))
+    return ends.withColumn("place", place).where(F.col("place") <= NEAREST).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -154,7 +164,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    texts = docs.select("doc_id", "text")
+    # Few documents are in a pair, so the others' texts are left out before any is moved.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
     return (
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
@@ -167,8 +179,10 @@ def _sizes_fit(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
 
-def _rare_meetings(docs: DataFrame, left: DataFrame) -> DataFrame:
-    """(x, y): documents of different classes that share one of their rarest n-grams.
+def _rare_meetings(docs: DataFrame, left: DataFrame, signed: DataFrame) -> DataFrame:
+    """Documents ``a`` < ``b`` of different classes that share one of their rarest n-grams.
+
+    With them come their classes and signatures, ``x`` and ``y``.
 
     With all n-grams in one order, rarest first, two sets that overlap enough meet within
     their first few, and the places where they meet bound their overlap.
@@ -197,11 +211,16 @@ def _rare_meetings(docs: DataFrame, left: DataFrame) -> DataFrame:
         grams.join(rarity, "gram").withColumn("at", place + alone)
         .where(F.col("at") <= F.col("n") - F.ceil(PERCENT * F.col("n") / 100))
         .select("doc_id", "n", "class", "gram", "at")
+        .join(signed.select("doc_id", "signature"), "doc_id")
     )
     x, y = front.alias("x"), front.alias("y")
     enough = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) * (100 + PERCENT) >= PERCENT * (F.col("x.n") + F.col("y.n"))
-    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") < F.col("y.class")) & enough)
-    return met.select(F.col("x.doc_id").alias("x"), F.col("y.doc_id").alias("y"))
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.class") != F.col("y.class")) & enough)
+    return met.select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+        F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b"),
+        F.col("x.signature").alias("x"), F.col("y.signature").alias("y"),
+    )
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -222,25 +241,36 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
 
     same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
 
-    def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-        x, y = F.col(one), F.col(other)
-        return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-
     def links_of(pairs: DataFrame) -> DataFrame:
-        close, _ = materialize(_close(pairs, single), "close-signatures")
-        return materialize(_confirmed(close, docs), "signature-links")[0]
+        return materialize(_confirmed(pairs, docs), "signature-links")[0]
 
     lead = blocks.groupBy("key").agg(F.max(F.struct("company", "doc_id", "n")).alias("lead"))
     led = blocks.join(lead, "key").where((F.col("doc_id") != F.col("lead.doc_id")) & _sizes_fit(F.col("n"), F.col("lead.n")))
     foremost = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
-    first_links = links_of(ordered(foremost, "doc_id", "lead.doc_id"))
+    one, other = F.col("doc_id"), F.col("lead.doc_id")
+    with_lead = foremost.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    signatures = single.select("doc_id", "signature")
+    both = with_lead.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
+    first_links = links_of(materialize(_close(both), "close-signatures")[0])
 
     classes = components(first_links).withColumnRenamed("node", "doc_id")
     placed = blocks.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id"))
     # Blocks that lie in one class have nothing left to find.
     mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     left, _ = materialize(placed.join(mixed.select("key"), "key").select("doc_id", "n", "class").distinct(), "documents-left")
-    links = first_links.unionAll(links_of(ordered(_rare_meetings(docs, left), "x", "y")))
+    close, _ = materialize(_close(_rare_meetings(docs, left, single)).distinct(), "close-signatures")
+    nearest, _ = materialize(_nearest(close), "nearest-signatures")
+    near_links = links_of(nearest)
+    # Classes that these links join, by the classes before.
+    joined = components(close.join(near_links, ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    now_a, now_b = joined.toDF("class_a", "now_a"), joined.toDF("class_b", "now_b")
+    apart = (
+        close.join(now_a, "class_a", "left").join(now_b, "class_b", "left")
+        .where(F.coalesce("now_a", "class_a") != F.coalesce("now_b", "class_b"))
+        .join(nearest, ["a", "b"], "left_anti")
+    )
+    rest, _ = materialize(apart.select("a", "b").distinct(), "pairs-left")
+    links = first_links.unionAll(near_links).unionAll(links_of(rest)).select("a", "b")
     found = components(links.unionAll(same)).withColumnRenamed("node", "doc_id")
     return signed.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

@@ -60,6 +60,24 @@ def test_classes_match_all_pairs(spark):
     assert got == classes(rows)
 
 
+def test_few_texts_of_a_large_group_are_compared(spark, monkeypatch):
+    # Made-up families of copies: each first member is near the common text, the others only near their own family.
+    rng, base = random.Random(3), [f"w{k}" for k in range(150)]
+
+    def edited(words, edits):
+        places = rng.sample(range(0, 150, 5), edits)
+        return [f"edit{rng.random()}" if k in places else w for k, w in enumerate(words)]
+
+    families = [edited(base, 4) for _ in range(8)]
+    texts = [base, *families, *(edited(f, 1) for f in families for _ in range(30))]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    compared, confirm = [], J._confirmed
+    monkeypatch.setattr(J, "_confirmed", lambda pairs, docs: compared.append(pairs.count()) or confirm(pairs, docs))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in J.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == classes(rows)
+    assert sum(compared) < 6 * len(rows)
+
+
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(1)
     one = rng.integers(0, 1 << J.BITS, (200, J.HASHES), np.uint64)
