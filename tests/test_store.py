@@ -170,6 +170,16 @@ def test_compacting_arranges_rows_for_skipping(spark):
     assert store.read_table(spark, path).count() == len(before) + 1
 
 
+def test_compacting_bounds_the_rows_that_one_task_sorts(spark):
+    path = os.path.join(_folder(), "t")
+    # Made-up rows of 1 KB, 4 MB in all, that compress to a few KB.
+    rows = spark.range(4000).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 1000).alias("c"))
+    store.append_or_create(rows, path)
+    out = store.compact(spark, path, ["k"], file_bytes=1 << 20)
+    sizes = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000 and 4 <= len(sizes) <= 5 and max(sizes) < 1500
+
+
 def test_half_loaded_table_is_found_and_restored(spark):
     base = _folder()
     path, snap = os.path.join(base, "t"), os.path.join(base, "snap")
