@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lander.schemas import LANDING_LINES_SCHEMA
+from lander.plans import loads
+from lander.schemas import LANDING_LINES_SCHEMA, LANDING_OBJECTS_SCHEMA, NOTIFICATION_MESSAGES_SCHEMA
 from lander.streaming import jobs
 
 # Made-up files; one record has a line break in quotes.
@@ -33,3 +34,15 @@ def test_stream_reads_arriving_lines_once(spark, tmp_path):
     jobs.start_ingest(lines, table, checkpoint).awaitTermination()
     assert names(jobs.read_stream_table(spark, table)) == ["A\nB", "C", "D"]
     assert reads.value == len(LINES)
+
+
+def test_notified_load_reads_named_lines_once(spark, tmp_path):
+    def frame(schema, **given):
+        return spark.createDataFrame([tuple(given.get(f.name) for f in schema.fields)], schema)
+
+    objects = frame(LANDING_OBJECTS_SCHEMA, object_id=1, bucket="b", object_key="k_a", sequencer="01")
+    body = '{"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": "k_a", "sequencer": "01"}}}]}'
+    messages = frame(NOTIFICATION_MESSAGES_SCHEMA, message_id=1, body=body)
+    lines, reads = counted(spark, spark.createDataFrame(LINES, LANDING_LINES_SCHEMA))
+    assert names(loads.ingest_notified(messages, lines, objects, str(tmp_path / "t")).table) == ["A\nB", "C"]
+    assert reads.value <= len(LINES)
