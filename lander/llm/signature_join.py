@@ -6,17 +6,18 @@ than once in a million pairs.  By the pigeonhole principle, signatures within th
 have a chunk of ``CHUNK`` symbols with at most one error.  So each chunk is looked up with each
 of its symbols left out, and no pair within the distance is missed.
 
-Documents that share such a key form a block.  Its pairs are not all compared:
-
-1. A block's leader is the document that meets most others over all blocks, as the original
-   of many copies does.  Each document is compared with its foremost leader.  What links
-   falls into one class.
-2. Only pairs of different classes are left to compare.  As a crowded block can hold very many
-   of them, those that share none of their rarest n-grams are passed over: they can't overlap
-   enough.  Every link between classes is found; links within one add nothing.
-3. Each document is first compared with the few others whose signatures differ least from its
-   own.  That joins most copies of a large group to its class, and only what still lies in
-   different classes is compared after it.
+Documents that share such a key form a block, and blocks that share documents a group.  Its
+pairs are not all compared:
+
+1. A group's lead is the document that meets most others, as the original of many copies does.
+   Each document is compared with it, and what links falls into one class.
+2. The others are told apart by where they differ from the lead.  Two sets that overlap enough
+   have most of these differences in common, or both link with the lead.  So documents of
+   different classes meet by their rarest differences, and the places where they meet bound
+   their overlap.  Copies that were edited in other places don't meet.
+3. Those that meet are first compared with the one of them nearest to the lead.  Only what still
+   lies in different classes is compared after it.  Every link between classes is found; links
+   within one add nothing.
 
 Pairs within the distance are confirmed on the n-gram sets of their whole texts.
 
@@ -45,8 +46,6 @@ BITS = 16
 HASHES = 64
 DISTANCE = 30
 CHUNK = 4
-#: Others of the least distance that each document is compared with before all the rest.
-NEAREST = 4
 #: N-grams hashed at once, which bounds the memory of a long text.
 AT_ONCE = 4096
 CACHED_WORDS = 300_000
@@ -116,37 +115,27 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _entries(signed: DataFrame) -> DataFrame:
-    """(key, doc_id, n): every key of every signature."""
+    """(key, doc_id): every key of every signature."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 some = batch.iloc[start : start + 2000]
                 found = keys(np.frombuffer(b"".join(some.signature), "<u2").astype(np.uint64).reshape(len(some), HASHES))
-                width = found.shape[1]
-                yield pd.DataFrame({"key": found.ravel(), "doc_id": some.doc_id.repeat(width), "n": some.n.repeat(width)})
+                yield pd.DataFrame({"key": found.ravel(), "doc_id": some.doc_id.repeat(found.shape[1])})
 
-    return signed.select("doc_id", "n", "signature").mapInPandas(run, "key long, doc_id long, n long")
+    return signed.select("doc_id", "signature").mapInPandas(run, "key long, doc_id long")
 
 
 def _close(pairs: DataFrame) -> DataFrame:
-    """``apart``, the symbols in which the signatures ``x`` and ``y`` differ, where these are few enough."""
-    kept = pairs.drop("x", "y").schema
+    """The pairs (a, b) whose signatures ``x`` and ``y`` differ in few enough symbols."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(len(batch), HASHES) for c in "xy")
-            apart = (x != y).sum(axis=1)
-            yield batch.drop(columns=["x", "y"]).assign(apart=apart)[apart <= DISTANCE]
+            yield batch.loc[(x != y).sum(axis=1) <= DISTANCE, ["a", "b"]]
 
-    return pairs.mapInPandas(run, kept.add("apart", "long"))
-
-
-def _nearest(close: DataFrame) -> DataFrame:
-    """Of the pairs (a, b) of each document the few whose signatures differ least."""
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("apart", "a", "b"))
-    ends = close.select("a", "b", "apart", F.explode(F.array("a", "b")).alias("doc_id"))
-    return ends.withColumn("place", place).where(F.col("place") <= NEAREST).select("a", "b").distinct()
+    return pairs.select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,103 +164,135 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _sizes_fit(n: Column, m: Column) -> Column:
-    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
-
+def _few(apart: Column | int, sizes: Column | int) -> Column | bool:
+    """Whether sets of these sizes together overlap enough, with so many n-grams in one alone."""
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * sizes
 
-def _rare_meetings(docs: DataFrame, left: DataFrame, signed: DataFrame) -> DataFrame:
-    """Documents ``a`` < ``b`` of different classes that share one of their rarest n-grams.
 
-    With them come their classes and signatures, ``x`` and ``y``.
+def _differences(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """(doc_id, n, lead, linked, apart, row): the n-grams that only a document or only its lead has.
 
-    With all n-grams in one order, rarest first, two sets that overlap enough meet within
-    their first few, and the places where they meet bound their overlap.
+    ``row`` tells rows that share an id apart.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingles()
+        shingles, last, first = Shingles(), None, np.zeros(0, np.uint64)
         for batch in batches:
             for start in range(0, len(batch), 200):
                 some = batch.iloc[start : start + 200]
-                sets = [shingles.of(text) for text in some.text]
-                yield some[["doc_id", "n", "class"]].loc[some.index.repeat([len(s) for s in sets])].assign(
-                    gram=np.concatenate(sets).view(np.int64)
-                )
-
-    grams, _ = materialize(
-        docs.join(left, "doc_id").select("doc_id", "n", "class", "text")
-        .mapInPandas(run, "doc_id long, n long, class long, gram long").distinct(),
-        "ngrams-left",
+                sizes, linked, apart = [], [], []
+                for lead, x, y in zip(some.lead, some.x, some.text):
+                    if lead != last:
+                        last, first = lead, shingles.of(x)
+                    own = shingles.of(y)
+                    apart.append(np.setxor1d(first, own, assume_unique=True).view(np.int64))
+                    sizes.append(len(own))
+                    linked.append(len(own) > 0 and _few(len(apart[-1]), len(first) + len(own)))
+                yield pd.DataFrame({"doc_id": some.doc_id, "n": sizes, "lead": some.lead, "linked": linked, "apart": apart})
+
+    # Of several rows with the lead's id one serves for all.
+    first = texts.join(leads.select(F.col("lead").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    first = first.groupBy(F.col("doc_id").alias("lead")).agg(F.min("text").alias("x"))
+    return (
+        texts.join(leads, "doc_id").join(first, "lead").select("doc_id", "text", "lead", "x")
+        .mapInPandas(run, "doc_id long, n long, lead long, linked boolean, apart array<long>")
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    rarity = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("spread", "gram")) - 1
-    # N-grams of one document alone come first in the order and meet nothing.
-    alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
-    front = (
-        grams.join(rarity, "gram").withColumn("at", place + alone)
-        .where(F.col("at") <= F.col("n") - F.ceil(PERCENT * F.col("n") / 100))
-        .select("doc_id", "n", "class", "gram", "at")
-        .join(signed.select("doc_id", "signature"), "doc_id")
+
+
+def _fronts(differences: DataFrame) -> DataFrame:
+    """(lead, gram, doc_id, class, n, m, at): the rarest differences of documents, by place.
+
+    ``m`` is the number of all differences.  Groups that lie in one class are left out.
+    """
+    mixed = differences.where(~F.col("linked")).select("lead").distinct()
+    left = differences.join(mixed, "lead", "left_semi")
+    grams = left.select(
+        "lead", "doc_id", "row", "n", F.size("apart").cast("long").alias("m"),
+        F.when(F.col("linked"), F.col("lead")).otherwise(F.col("doc_id")).alias("class"), F.explode("apart").alias("gram"),
     )
-    x, y = front.alias("x"), front.alias("y")
-    enough = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) * (100 + PERCENT) >= PERCENT * (F.col("x.n") + F.col("y.n"))
-    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.class") != F.col("y.class")) & enough)
-    return met.select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
-        F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b"),
-        F.col("x.signature").alias("x"), F.col("y.signature").alias("y"),
+    rarity = grams.groupBy("lead", "gram").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    own = Window.partitionBy("row")
+    # Differences of one document alone come first in the order and meet nothing.
+    alone = F.col("m") - F.count(F.lit(1)).over(own)
+    return (
+        grams.join(rarity, ["lead", "gram"])
+        .withColumn("at", F.row_number().over(own.orderBy("spread", "gram")) - 1 + alone)
+        # More of them in front can't all be missing from a set that overlaps enough.
+        .where(PERCENT * F.col("at") <= (100 - PERCENT) * F.col("n"))
+        .select("lead", "gram", "doc_id", "class", "n", "m", "at")
     )
 
 
+def _can_link(x: str, y: str) -> Column:
+    """Whether documents of different classes that first meet at these places can overlap enough."""
+    n, m, at = ((F.col(f"{x}.{c}"), F.col(f"{y}.{c}")) for c in ("n", "m", "at"))
+    apart = m[0] + m[1] - 2 * F.least(m[0] - at[0], m[1] - at[1])
+    return (F.col(f"{x}.class") != F.col(f"{y}.class")) & (F.col(f"{x}.doc_id") != F.col(f"{y}.doc_id")) & _few(apart, n[0] + n[1])
+
+
+def _pairs(met: DataFrame, x: str, y: str) -> DataFrame:
+    """The pairs (a, b) of documents, the lesser id first."""
+    one, other = F.col(f"{x}.doc_id"), F.col(f"{y}.doc_id")
+    return met.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed, _ = materialize(_signed(docs), "signatures")
     usable = signed.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
     copies = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
-    own = usable.join(copies, "same").select("doc_id", "first", "n", "signature")
-    single = own.where(F.col("doc_id") == F.col("first"))
-    entries = _entries(single)
+    own = usable.join(copies, "same").select("doc_id", "first", "signature")
+    same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    entries = _entries(own.where(F.col("doc_id") == F.col("first")))
     # Counting before joining lets a key that very many documents share shrink on the way.
-    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared, _ = materialize(entries.join(crowded, "key"), "signature-blocks")
-    # Copies of one text differ less from it than from each other, so it meets most of them.
-    company = shared.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    blocks, _ = materialize(shared.drop("size").join(company, "doc_id"), "signature-blocks")
+    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least")).where("size > 1")
+    blocks, _ = materialize(
+        entries.join(crowded, "key").groupBy("doc_id", "least").agg(F.sum("size").alias("company")), "signature-blocks"
+    )
 
-    same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    groups, _ = materialize(
+        components(blocks.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "doc_id"),
+        "signature-groups",
+    )
+    # Copies of one text differ less from it than from each other, so it meets most of them.
+    company = blocks.groupBy("doc_id").agg(F.sum("company").alias("company"))
+    lead = groups.join(company, "doc_id").groupBy("component").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("lead"))
+    leads = groups.join(lead, "component").select("doc_id", "lead")
+    # All texts move once, after it only those of groups.  The ids may be too many to send to every task.
+    texts, _ = materialize(docs.join(groups.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts-of-groups")
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        return materialize(_confirmed(pairs, docs), "signature-links")[0]
-
-    lead = blocks.groupBy("key").agg(F.max(F.struct("company", "doc_id", "n")).alias("lead"))
-    led = blocks.join(lead, "key").where((F.col("doc_id") != F.col("lead.doc_id")) & _sizes_fit(F.col("n"), F.col("lead.n")))
-    foremost = led.groupBy("doc_id").agg(F.max("lead").alias("lead"))
-    one, other = F.col("doc_id"), F.col("lead.doc_id")
-    with_lead = foremost.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
-    signatures = single.select("doc_id", "signature")
-    both = with_lead.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
-    first_links = links_of(materialize(_close(both), "close-signatures")[0])
-
-    classes = components(first_links).withColumnRenamed("node", "doc_id")
-    placed = blocks.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id"))
-    # Blocks that lie in one class have nothing left to find.
-    mixed = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    left, _ = materialize(placed.join(mixed.select("key"), "key").select("doc_id", "n", "class").distinct(), "documents-left")
-    close, _ = materialize(_close(_rare_meetings(docs, left, single)).distinct(), "close-signatures")
-    nearest, _ = materialize(_nearest(close), "nearest-signatures")
-    near_links = links_of(nearest)
+        signatures = usable.select("doc_id", "signature")
+        both = pairs.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
+        close, _ = materialize(_close(both).distinct(), "close-signatures")
+        return materialize(_confirmed(close, texts), "signature-links")[0]
+
+    differences, _ = materialize(_differences(texts, leads), "differences")
+    lead_links = differences.where("linked").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
+    fronts, _ = materialize(_fronts(differences), "rarest-differences")
+    place = ["lead", "gram"]
+    nearest = fronts.groupBy(place).agg(F.min(F.struct("m", "doc_id", "n", "at", "class")).alias("y"))
+    with_nearest, _ = materialize(_pairs(fronts.alias("x").join(nearest, place).where(_can_link("x", "y")), "x", "y"), "pairs-nearest")
+    near_links = links_of(with_nearest)
+
     # Classes that these links join, by the classes before.
-    joined = components(close.join(near_links, ["a", "b"]).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    now_a, now_b = joined.toDF("class_a", "now_a"), joined.toDF("class_b", "now_b")
-    apart = (
-        close.join(now_a, "class_a", "left").join(now_b, "class_b", "left")
-        .where(F.coalesce("now_a", "class_a") != F.coalesce("now_b", "class_b"))
-        .join(nearest, ["a", "b"], "left_anti")
+    classes = fronts.select("doc_id", "class").distinct()
+    joined = components(
+        near_links.join(classes.toDF("a", "x"), "a").join(classes.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    )
+    placed = fronts.join(joined.toDF("class", "now"), "class", "left").withColumn("class", F.coalesce("now", "class"))
+    mixed = placed.groupBy(place).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    placed, _ = materialize(placed.join(mixed.select(place), place, "left_semi"), "differences-left")
+    x, y = placed.alias("x"), placed.alias("y")
+    met = x.join(
+        y,
+        (F.col("x.lead") == F.col("y.lead")) & (F.col("x.gram") == F.col("y.gram"))
+        & (F.col("x.doc_id") < F.col("y.doc_id")) & _can_link("x", "y"),
     )
-    rest, _ = materialize(apart.select("a", "b").distinct(), "pairs-left")
-    links = first_links.unionAll(near_links).unionAll(links_of(rest)).select("a", "b")
-    found = components(links.unionAll(same)).withColumnRenamed("node", "doc_id")
+    rest, _ = materialize(_pairs(met, "x", "y").join(with_nearest, ["a", "b"], "left_anti"), "pairs-left")
+    found = components(lead_links.unionAll(near_links).unionAll(links_of(rest)).unionAll(same)).withColumnRenamed("node", "doc_id")
     return signed.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )

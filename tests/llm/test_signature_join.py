@@ -78,6 +78,33 @@ def test_few_texts_of_a_large_group_are_compared(spark, monkeypatch):
     assert sum(compared) < 6 * len(rows)
 
 
+def test_copies_edited_in_different_places_are_not_all_compared(spark, monkeypatch):
+    # Made-up copies of one text, each too far from it and from nearly all others to link.
+    rng, base = random.Random(4), [f"w{k}" for k in range(150)]
+    texts = [base]
+    for _ in range(200):
+        places = rng.sample(range(0, 150, 5), 6)
+        texts.append([f"{w}-{rng.randrange(20)}" if k in places else w for k, w in enumerate(base)])
+    # One copy of a copy links with it alone.
+    texts.append(["again", *texts[7][1:]])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    met, close = [], J._close
+    monkeypatch.setattr(J, "_close", lambda pairs: met.append(pairs.count()) or close(pairs))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in J.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == classes(rows)
+    assert got[201][1] == 7
+    assert sum(met) < 5 * len(rows)
+
+
+def test_rows_that_share_an_id_count_as_one_document(spark):
+    rng = random.Random(5)
+    one, other = ([f"{x}{k}" for k in range(60)] for x in "ab")
+    near = lambda words: " ".join([*words[:-1], f"end{rng.random()}"])
+    rows = [(1, near(one)), (2, near(one)), (2, near(one)), (2, near(other)), (3, near(other)), (4, " "), (4, near([f"c{k}" for k in range(60)]))]
+    got = {(r.doc_id, r.component_id) for r in J.near_duplicates(spark.createDataFrame(rows + rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_signatures_within_the_distance_share_a_key():
     rng = np.random.default_rng(1)
     one = rng.integers(0, 1 << J.BITS, (200, J.HASHES), np.uint64)
