@@ -6,10 +6,10 @@ than once in a million pairs.  By the pigeonhole principle, signatures within th
 have a chunk of ``CHUNK`` symbols with at most one error.  So each chunk is looked up with each
 of its symbols left out, and no pair within the distance is missed.
 
-Documents that share such a key form a block, and blocks that share documents a group.  Its
-pairs are not all compared:
+Documents that share such a key form a block.  Blocks with the same lead form a group, so a
+document can be in several.  The pairs of a group are not all compared:
 
-1. A group's lead is the document that meets most others, as the original of many copies does.
+1. A lead is a document that meets many others, as the original of many copies does.
    Each document is compared with it, and what links falls into one class.
 2. The others are told apart by where they differ from the lead.  Two sets that overlap enough
    have most of these differences in common, or both link with the lead.  So documents of
@@ -19,7 +19,8 @@ pairs are not all compared:
    lies in different classes is compared after it.  Every link between classes is found; links
    within one add nothing.
 
-Pairs within the distance are confirmed on the n-gram sets of their whole texts.
+Pairs within the distance are confirmed on the n-gram sets of their whole texts, which follow
+from the lead's set and the differences from it.
 
 Defined cases: texts with equal sets form one class at once; null, empty and blank texts have
 no n-grams and link with nothing; a text of fewer words than n is one n-gram; rows that share
@@ -98,79 +99,47 @@ def keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(doc_id, n, same, signature): set size, a digest of the set, and its packed symbols."""
+    """(doc_id, n, same, keys): set size, a digest of the set, and the keys of its signature."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
-        for batch in batches:
-            sizes, digests, packed = [], [], []
-            for text in batch.text:
-                own = shingles.of(text)
-                sizes.append(len(own))
-                digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-                packed.append(signature(own).astype("<u2").tobytes() if len(own) else b"")
-            yield pd.DataFrame({"doc_id": batch.doc_id, "n": sizes, "same": digests, "signature": packed})
-
-    return docs.mapInPandas(run, "doc_id long, n long, same binary, signature binary")
-
-
-def _entries(signed: DataFrame) -> DataFrame:
-    """(key, doc_id): every key of every signature."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 some = batch.iloc[start : start + 2000]
-                found = keys(np.frombuffer(b"".join(some.signature), "<u2").astype(np.uint64).reshape(len(some), HASHES))
-                yield pd.DataFrame({"key": found.ravel(), "doc_id": some.doc_id.repeat(found.shape[1])})
+                sizes, digests, signatures = [], [], []
+                for text in some.text:
+                    own = shingles.of(text)
+                    sizes.append(len(own))
+                    digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+                    signatures.append(signature(own))
+                yield pd.DataFrame({"doc_id": some.doc_id, "n": sizes, "same": digests, "keys": list(keys(np.array(signatures)))})
 
-    return signed.select("doc_id", "signature").mapInPandas(run, "key long, doc_id long")
+    return docs.mapInPandas(run, "doc_id long, n long, same binary, keys array<long>")
 
 
 def _close(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures ``x`` and ``y`` differ in few enough symbols."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c]), "<u2").reshape(len(batch), HASHES) for c in "xy")
-            yield batch.loc[(x != y).sum(axis=1) <= DISTANCE, ["a", "b"]]
+    """The pairs whose signatures differ in few enough symbols."""
+    differ = F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x != y), lambda differs: differs)
+    return pairs.where(F.size(differ) <= DISTANCE)
 
-    return pairs.select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
 
+def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts' sets have a Jaccard index of at least ``percent``.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts' sets have a Jaccard index of at least 80 %."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, last, left = Shingles(), None, np.zeros(0, np.uint64)
-        for batch in batches:
-            keep = []
-            for a, x, y in zip(batch.a, batch.x, batch.y):
-                if a != last:
-                    last, left = a, shingles.of(x)
-                right = shingles.of(y)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    # Few documents are in a pair, so the others' texts are left out before any is moved.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
-    return (
-        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
-        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a")
-        .select("a", "b", "x", "y")
-        .mapInPandas(run, "a long, b long")
-    )
+    An n-gram is in one set alone if it is in one alone of their differences from the same lead.
+    """
+    both = F.size(F.array_intersect("apart_a", "apart_b"))
+    apart = (F.size("apart_a") + F.size("apart_b") - 2 * both).cast("long")
+    return pairs.where(_few(apart, F.col("n_a") + F.col("n_b"), percent)).select("a", "b").distinct()
 
 
-def _few(apart: Column | int, sizes: Column | int) -> Column | bool:
+def _few(apart: Column | int, sizes: Column | int, percent: int = PERCENT) -> Column | bool:
     """Whether sets of these sizes together overlap enough, with so many n-grams in one alone."""
-    return (100 + PERCENT) * apart <= (100 - PERCENT) * sizes
+    return (100 + percent) * apart <= (100 - percent) * sizes
 
 
 def _differences(texts: DataFrame, leads: DataFrame) -> DataFrame:
-    """(doc_id, n, lead, linked, apart, row): the n-grams that only a document or only its lead has.
+    """(doc_id, n, signature, lead, linked, apart, row): the n-grams that only a document or only its lead has.
 
     ``row`` tells rows that share an id apart.
     """
@@ -180,22 +149,25 @@ def _differences(texts: DataFrame, leads: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 some = batch.iloc[start : start + 200]
-                sizes, linked, apart = [], [], []
+                sizes, signatures, linked, apart = [], [], [], []
                 for lead, x, y in zip(some.lead, some.x, some.text):
                     if lead != last:
                         last, first = lead, shingles.of(x)
                     own = shingles.of(y)
                     apart.append(np.setxor1d(first, own, assume_unique=True).view(np.int64))
                     sizes.append(len(own))
+                    signatures.append(signature(own).astype(np.int32))
                     linked.append(len(own) > 0 and _few(len(apart[-1]), len(first) + len(own)))
-                yield pd.DataFrame({"doc_id": some.doc_id, "n": sizes, "lead": some.lead, "linked": linked, "apart": apart})
+                yield pd.DataFrame(
+                    {"doc_id": some.doc_id, "n": sizes, "signature": signatures, "lead": some.lead, "linked": linked, "apart": apart}
+                )
 
     # Of several rows with the lead's id one serves for all.
     first = texts.join(leads.select(F.col("lead").alias("doc_id")).distinct(), "doc_id", "left_semi")
     first = first.groupBy(F.col("doc_id").alias("lead")).agg(F.min("text").alias("x"))
     return (
         texts.join(leads, "doc_id").join(first, "lead").select("doc_id", "text", "lead", "x")
-        .mapInPandas(run, "doc_id long, n long, lead long, linked boolean, apart array<long>")
+        .mapInPandas(run, "doc_id long, n long, signature array<int>, lead long, linked boolean, apart array<long>")
         .withColumn("row", F.monotonically_increasing_id())
     )
 
@@ -232,9 +204,9 @@ def _can_link(x: str, y: str) -> Column:
 
 
 def _pairs(met: DataFrame, x: str, y: str) -> DataFrame:
-    """The pairs (a, b) of documents, the lesser id first."""
+    """The pairs (lead, a, b) of documents that differ from one lead, the lesser id first."""
     one, other = F.col(f"{x}.doc_id"), F.col(f"{y}.doc_id")
-    return met.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return met.select(F.col(f"{x}.lead"), F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -242,34 +214,38 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed, _ = materialize(_signed(docs), "signatures")
     usable = signed.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    copies = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
-    own = usable.join(copies, "same").select("doc_id", "first", "signature")
-    same = own.where(F.col("doc_id") != F.col("first")).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    entries = _entries(own.where(F.col("doc_id") == F.col("first")))
+    # Of equal sets only the keys of one move, so a large group of copies stays where it is.
+    one = usable.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("one"))
+    entries = one.select("one.doc_id", F.explode("one.keys").alias("key"))
+    copies = usable.groupBy("same").agg(F.min("doc_id").alias("a"))
+    same = usable.select("same", F.col("doc_id").alias("b")).join(copies, "same").where("a != b").select("a", "b")
     # Counting before joining lets a key that very many documents share shrink on the way.
     crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("least")).where("size > 1")
     blocks, _ = materialize(
         entries.join(crowded, "key").groupBy("doc_id", "least").agg(F.sum("size").alias("company")), "signature-blocks"
     )
 
-    groups, _ = materialize(
-        components(blocks.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "doc_id"),
-        "signature-groups",
-    )
     # Copies of one text differ less from it than from each other, so it meets most of them.
     company = blocks.groupBy("doc_id").agg(F.sum("company").alias("company"))
-    lead = groups.join(company, "doc_id").groupBy("component").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("lead"))
-    leads = groups.join(lead, "component").select("doc_id", "lead")
+    most = blocks.select("doc_id", "least").join(company, "doc_id").groupBy("least").agg(F.max(F.struct("company", "doc_id")).alias("lead"))
+    first = blocks.join(most, "least").select("doc_id", "lead")
+    # A lead that itself has a better one passes its documents on to that.
+    better = first.groupBy(F.col("doc_id").alias("id")).agg(F.max("lead")["doc_id"].alias("better"))
+    leads, _ = materialize(
+        first.join(better, F.col("lead")["doc_id"] == F.col("id")).select("doc_id", F.col("better").alias("lead")).distinct(),
+        "signature-leads",
+    )
     # All texts move once, after it only those of groups.  The ids may be too many to send to every task.
-    texts, _ = materialize(docs.join(groups.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts-of-groups")
+    texts, _ = materialize(docs.join(leads.select("doc_id").hint("merge"), "doc_id", "left_semi"), "texts-of-groups")
+
+    differences, _ = materialize(_differences(texts, leads).where("n > 0"), "differences")
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        signatures = usable.select("doc_id", "signature")
-        both = pairs.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
-        close, _ = materialize(_close(both).distinct(), "close-signatures")
-        return materialize(_confirmed(close, texts), "signature-links")[0]
+        for c in "ab":
+            own = [F.col("doc_id").alias(c), "lead", *(F.col(x).alias(f"{x}_{c}") for x in ("n", "signature", "apart"))]
+            pairs = pairs.join(differences.select(own), [c, "lead"])
+        return materialize(_confirmed(_close(pairs), PERCENT), "signature-links")[0]
 
-    differences, _ = materialize(_differences(texts, leads), "differences")
     lead_links = differences.where("linked").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
     fronts, _ = materialize(_fronts(differences), "rarest-differences")
     place = ["lead", "gram"]
@@ -291,7 +267,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.col("x.lead") == F.col("y.lead")) & (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.doc_id") < F.col("y.doc_id")) & _can_link("x", "y"),
     )
-    rest, _ = materialize(_pairs(met, "x", "y").join(with_nearest, ["a", "b"], "left_anti"), "pairs-left")
+    rest = _pairs(met, "x", "y").join(with_nearest, ["lead", "a", "b"], "left_anti")
     found = components(lead_links.unionAll(near_links).unionAll(links_of(rest)).unionAll(same)).withColumnRenamed("node", "doc_id")
     return signed.join(found, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")

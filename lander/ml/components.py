@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lander.session import materialize
 
 
-def _towards_least(edges: DataFrame) -> DataFrame:
-    """Edges (a, b), a > b, with ``least``: the least neighbour of ``a``."""
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
-
-
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); the component is its least node.
 
-    Each pass hooks every node's larger, then smaller neighbours to its least one and
-    writes the new links; the number of passes grows with the logarithm of the diameter.
+    Each pass moves every link (a, b), a > b, on to the least neighbour of ``b``, then ties all
+    lesser neighbours of each node to the least of them.  The number of passes grows with the
+    logarithm of the diameter; a pass that changes nothing is the last.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
-    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    before = None
-    while True:
-        both = edges.unionAll(edges.select(b.alias("a"), a.alias("b")))
-        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.join(nearest, "a").where(b > a).select(b.alias("a"), least.alias("b")).distinct()
-        hooked = _towards_least(large)
-        small = hooked.select("a", least.alias("b")).unionAll(hooked.where(b != least).select(b.alias("a"), least.alias("b")))
+    edges = links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    changed = True
+    while changed:
+        lower = edges.groupBy(a.alias("b")).agg(F.min("b").alias("least"))
+        large = edges.join(lower, "b", "left").select("a", F.coalesce(least, b).alias("b"), least.isNotNull().alias("moved"))
+        # Dealt by node once, which serves for dropping repeated links and for the least of the others.
+        once = large.repartition("a").groupBy("a", "b").agg(F.max("moved").alias("moved"))
+        tied = once.withColumn("least", F.min("b").over(Window.partitionBy("a")))
         edges, seen = materialize(
-            small.distinct(), "links", F.count("*").alias("n"), F.expr("bit_xor(xxhash64(a, b))").alias("mix")
+            tied.select(F.when(b == least, a).otherwise(b).alias("a"), least.alias("b"), (F.col("moved") | (b != least)).alias("changed")),
+            "links",
+            F.max("changed").alias("changed"),
         )
-        if seen == before or not seen["n"]:
-            break
-        before = seen
+        changed = seen["changed"]
     roots = edges.select(b.alias("node"), b.alias("component")).distinct()
     return edges.select(a.alias("node"), b.alias("component")).unionAll(roots)

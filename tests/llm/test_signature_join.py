@@ -125,3 +125,16 @@ def test_signature_distance_follows_the_overlap():
 
 def test_empty_table(spark):
     assert J.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_take_few_stages(spark):
+    # With many partitions each stage costs hundreds of tasks, however few rows it has.
+    rows, tracker = made_up(), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("signature-stages", "classes of made-up texts")
+    try:
+        J.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("signature-stages"))
+    stages = map(tracker.getStageInfo, {s for job in jobs for s in job.stageIds})
+    assert sum(s is not None and s.numCompletedTasks > 0 for s in stages) < 150
